@@ -24,14 +24,18 @@ READ_NULL_TOKENS = (
 STRIPPED_NULL_TOKENS = ("", "None", "nan")
 
 # Characters that count as white space when stripping a field: the set Python's
-# str.isspace() accepts (ASCII controls, spaces, tabs, no-break and other Unicode spaces),
-# written as a Java regular-expression character class.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# str.isspace() accepts - ASCII tab, line feed, vertical tab, form feed, carriage
+# return, the four separators U+001C-U+001F, space, next line, no-break space,
+# ogham space, U+2000-U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITESPACE_CODE_POINTS = (
+    (0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
+    (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
 )
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_CODE_POINTS for c in range(lo, hi + 1))
+# The same set as a Spark SQL string literal, each character as a \uXXXX escape.
+_WHITESPACE_SQL = "'" + "".join(f"\\u{ord(c):04X}" for c in WHITESPACE_CHARS) + "'"
 
-EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 _NAME_JUNK = re.compile(r"[^0-9a-zA-Z_]+")
 
 
@@ -55,8 +59,8 @@ def null_read_tokens_sql(x: str, tokens: tuple[str, ...] = READ_NULL_TOKENS) ->
 
 
 def strip_whitespace_sql(x: str) -> str:
-    """SQL: remove leading and trailing Unicode white space."""
-    return f"regexp_replace({x}, {sql_literal(EDGE_WHITESPACE)}, '')"
+    """SQL: remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return f"trim(BOTH {_WHITESPACE_SQL} FROM {x})"
 
 
 def null_stripped_tokens_sql(x: str, tokens: tuple[str, ...] = STRIPPED_NULL_TOKENS) -> str:

@@ -34,6 +34,9 @@ from kindling.plans.incident_schema import (
 )
 
 POSITION = ("source_file", "source_line")
+# Columns that record where a row came from: a stored feed has file and line, a
+# CSV scan has file, block and row; none of them is cleansed.
+POSITION_COLUMNS = ("source_file", "source_line", "source_block", "source_row")
 
 
 def cleanse_feed(feed: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def cleanse_feed(feed: DataFrame) -> DataFrame:
     then stripped of Unicode white space, lose the stripped null tokens and are
     parsed by type.  The undeclared columns stay source text.
     """
-    return cleanse_by_schema(feed, CLEANSED_TYPES, keep=[c for c in POSITION if c in feed.columns])
+    return cleanse_by_schema(feed, CLEANSED_TYPES, keep=[c for c in POSITION_COLUMNS if c in feed.columns])
 
 
 def key_present() -> F.Column:

@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 
 from kindling.functions.text import sql_ident, sql_literal
 
-# A plain number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A calendar date written year/month/day with one- or two-digit month and day.
 DATE_YMD_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 # A 12-hour wall-clock time: year/month/day hour:minute:second AM|PM, either case.
 TIMESTAMP_12H_PATTERN = (
     r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\s+([AaPp][Mm])$"
 )
-# Separators between the parts of a 12-hour timestamp.
-TIMESTAMP_SEPARATORS = r"[/:\s]+"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -37,33 +33,43 @@ def parse_timestamp_12h_sql(x: str) -> str:
     """SQL: ``yyyy/M/d h:m:s AM|PM`` text to a zone-free timestamp, taken as written.
 
     12 AM is midnight and 12 PM is noon; an hour outside 1..12, a minute or
-    second above 59 or an impossible date gives null.  No time zone is
-    involved, so values in daylight-saving gaps are kept unshifted.
+    second above 59 or an impossible date gives null.  The text's shape, its
+    date and its clock fields are checked first, so the zone-free parse that
+    follows cannot fail and no time zone or daylight-saving rule is involved.
     """
-    parts = f"split({x}, {sql_literal(TIMESTAMP_SEPARATORS)})"
-
-    def part(i: int) -> str:
-        return f"try_cast(get({parts}, {i}) AS INT)"
-
-    hour24 = f"({part(3)} % 12 + CASE WHEN upper(get({parts}, 6)) = 'PM' THEN 12 ELSE 0 END)"
+    single = f"regexp_replace({x}, '\\\\s+', ' ')"
+    clock = f"substring_index(substring_index({single}, ' ', 2), ' ', -1)"
+    hour = f"try_cast(substring_index({clock}, ':', 1) AS INT)"
+    minute = f"try_cast(substring_index(substring_index({clock}, ':', 2), ':', -1) AS INT)"
+    second = f"try_cast(substring_index({clock}, ':', -1) AS INT)"
+    date = f"try_to_date(substring_index({single}, ' ', 1), 'yyyy/M/d')"
     return (
-        f"CASE WHEN {x} RLIKE {sql_literal(TIMESTAMP_12H_PATTERN)} "
-        f"AND {part(3)} BETWEEN 1 AND 12 AND {part(4)} BETWEEN 0 AND 59 AND {part(5)} BETWEEN 0 AND 59 "
-        f"THEN try_make_timestamp_ntz({part(0)}, {part(1)}, {part(2)}, {hour24}, {part(4)}, "
-        f"CAST({part(5)} AS DECIMAL(16,6))) END"
+        f"CASE WHEN {x} RLIKE {sql_literal(TIMESTAMP_12H_PATTERN)} AND {hour} BETWEEN 1 AND 12 "
+        f"AND {minute} <= 59 AND {second} <= 59 AND {date} IS NOT NULL "
+        f"THEN to_timestamp_ntz({single}, 'yyyy/M/d h:m:s a') END"
     )
 
 
+def _plain_number_sql(x: str) -> str:
+    """SQL: true when the text uses only digits, sign, point and exponent characters.
+
+    Together with a successful cast this accepts exactly a signed number with
+    optional fraction and exponent; it rules out the forms a Java number
+    parser would also take (``Infinity``, ``NaN``, hexadecimal, ``1d``).
+    """
+    return f"(length({x}) > 0 AND translate({x}, '0123456789eE+-.', '') = '')"
+
+
 def coerce_decimal_sql(x: str, precision: int = 38, scale: int = 9) -> str:
     """SQL: clean numeric text (sign, fraction, exponent) to a decimal; null otherwise."""
-    return f"CASE WHEN {x} RLIKE {sql_literal(NUMBER_PATTERN)} THEN try_cast({x} AS DECIMAL({precision},{scale})) END"
+    return f"CASE WHEN {_plain_number_sql(x)} THEN try_cast({x} AS DECIMAL({precision},{scale})) END"
 
 
 def coerce_integer_sql(x: str) -> str:
     """SQL: clean numeric text to a 32-bit integer when integral and in range; null otherwise."""
     as_double = f"try_cast({x} AS DOUBLE)"
     return (
-        f"CASE WHEN {x} RLIKE {sql_literal(NUMBER_PATTERN)} AND {as_double} % 1 = 0 "
+        f"CASE WHEN {_plain_number_sql(x)} AND {as_double} % 1 = 0 "
         f"AND {as_double} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({as_double} AS INT) END"
     )
 

@@ -33,8 +33,10 @@ WHITESPACE_CODE_POINTS = (
     (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
 )
 WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_CODE_POINTS for c in range(lo, hi + 1))
-# The same set as a Spark SQL string literal, each character as a \uXXXX escape.
+# The same set as one Spark SQL string literal and as a list of one-character
+# literals, each character written as a \uXXXX escape.
 _WHITESPACE_SQL = "'" + "".join(f"\\u{ord(c):04X}" for c in WHITESPACE_CHARS) + "'"
+_WHITESPACE_LIST = ", ".join(f"'\\u{ord(c):04X}'" for c in WHITESPACE_CHARS)
 
 _NAME_JUNK = re.compile(r"[^0-9a-zA-Z_]+")
 
@@ -59,8 +61,13 @@ def null_read_tokens_sql(x: str, tokens: tuple[str, ...] = READ_NULL_TOKENS) ->
 
 
 def strip_whitespace_sql(x: str) -> str:
-    """SQL: remove leading and trailing Unicode white space (a character-set trim, no regex)."""
-    return f"trim(BOTH {_WHITESPACE_SQL} FROM {x})"
+    """SQL: remove leading and trailing Unicode white space.
+
+    Most fields carry no padding, so the first and last characters are looked
+    up first and only padded values pay for the character-set trim.
+    """
+    edge = f"(substr({x}, 1, 1) IN ({_WHITESPACE_LIST}) OR substr({x}, -1, 1) IN ({_WHITESPACE_LIST}))"
+    return f"CASE WHEN {edge} THEN trim(BOTH {_WHITESPACE_SQL} FROM {x}) ELSE {x} END"
 
 
 def null_stripped_tokens_sql(x: str, tokens: tuple[str, ...] = STRIPPED_NULL_TOKENS) -> str:

@@ -9,6 +9,7 @@ directory (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ from kindling.plans.warehouse import (
     publish_star,
     star_frames,
 )
-from kindling.session import work_dir
+from kindling.session import configure, work_dir
 from kindling.sources.store import TableStore
 from kindling.sources.tables import read_table
 
@@ -56,6 +57,17 @@ EXISTING_FACT_LOADED_BEFORE = "2025-03-01 00:00:00"
 DAILY_RUN_ID = 1
 
 
+def job(fn):
+    """Mark a job entry point: the session gets the library's settings before it runs."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, folder, *args, **kwargs)
+
+    return run
+
+
 def new_store(spark: SparkSession, label: str = "warehouse") -> TableStore:
     """A fresh warehouse folder under the session's shared checkpoint directory."""
     return TableStore(spark, f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}")
@@ -76,29 +88,34 @@ def _star(spark: SparkSession, folder: str) -> Star:
 # --- models -------------------------------------------------------------------------
 
 
+@job
 def staging_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-column staging model over the raw table."""
     return _star(spark, folder).staging
 
 
+@job
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension, replaced whole on each build."""
     star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
     return star.dim_time
 
 
+@job
 def dim_district(spark: SparkSession, folder: str) -> DataFrame:
     """District dimension, replaced whole on each build."""
     star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
     return star.dim_district
 
 
+@job
 def dim_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """Battalion dimension, replaced whole on each build."""
     star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
     return star.dim_battalion
 
 
+@job
 def rebuild_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Full rebuild of dimensions and fact from the raw table; returns the published fact."""
     return publish_star(new_store(spark), _raw(spark, folder)).fact.select(*FACT_COLUMNS)
@@ -113,6 +130,7 @@ def _existing_fact_store(spark: SparkSession, folder: str) -> tuple[TableStore,
     return store, raw
 
 
+@job
 def fact_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows an incremental refresh would rewrite (dated on or after the existing fact's latest date)."""
     store, raw = _existing_fact_store(spark, folder)
@@ -135,12 +153,14 @@ def refresh_fact(store: TableStore, raw: DataFrame) -> DataFrame:
     return store.read("fct_fire_incidents")
 
 
+@job
 def refresh_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the existing fact from its latest incident date onward, older rows untouched."""
     store, raw = _existing_fact_store(spark, folder)
     return refresh_fact(store, raw).select(*FACT_COLUMNS)
 
 
+@job
 def stale_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Keys where the incrementally refreshed fact disagrees with a full rebuild: stale, orphan or missing."""
     incremental = refresh_fact_incremental(spark, folder)
@@ -160,6 +180,7 @@ def stale_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(*FACT_KEY, status.alias("status")).where(F.col("status").isNotNull())
 
 
+@job
 def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact partitioned by incident year and sorted by date and key; refuse bad keys."""
     store = new_store(spark)
@@ -172,42 +193,49 @@ def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports --------------------------------------------------------------------------
 
 
+@job
 def incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per calendar year, ordered by year."""
     star = _star(spark, folder)
     return reports.incidents_per_year(star.fact, star.dim_time)
 
 
+@job
 def incidents_by_situation_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per year and primary situation, year ascending and count descending."""
     star = _star(spark, folder)
     return reports.incidents_by_situation_year(star.fact, star.dim_time)
 
 
+@job
 def avg_units_per_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """Mean suppression units per battalion, highest first."""
     star = _star(spark, folder)
     return reports.avg_units_per_battalion(star.fact, star.dim_battalion)
 
 
+@job
 def incidents_by_district_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per year and supervisor district."""
     star = _star(spark, folder)
     return reports.incidents_by_district_year(star.fact, star.dim_time, star.dim_district)
 
 
+@job
 def distinct_incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct incident numbers per calendar year."""
     star = _star(spark, folder)
     return reports.distinct_incidents_per_year(star.fact, star.dim_time)
 
 
+@job
 def approx_distinct_incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based estimate of distinct incident numbers per year."""
     star = _star(spark, folder)
     return reports.approx_distinct_incidents_per_year(star.fact, star.dim_time)
 
 
+@job
 def rows_dropped_from_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows that never reach the fact, by reason."""
     return reports.rows_dropped_from_fact(_star(spark, folder).staging)
@@ -220,6 +248,7 @@ REPORTS = (
 )
 
 
+@job
 def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three reports as ordered, headered single CSV files; return their row counts.
 
@@ -240,6 +269,7 @@ def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
 # --- checks ---------------------------------------------------------------------------
 
 
+@job
 def check_unique_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null values repeated in the four columns declared unique on the dimensions."""
     star = _star(spark, folder)
@@ -261,6 +291,7 @@ def check_unique_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+@job
 def check_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Null rows in each of the eleven columns declared not null."""
     star = _star(spark, folder)
@@ -277,6 +308,7 @@ def check_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+@job
 def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Fact foreign keys with no dimension row: (column, value, rows)."""
     star = _star(spark, folder)
@@ -294,26 +326,31 @@ def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+@job
 def check_duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact key pairs that occur more than once."""
     return check_duplicate_keys(_star(spark, folder).fact, FACT_KEY)
 
 
+@job
 def check_raw_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Raw keys with a null part or repeated."""
     return check_primary_key(_raw(spark, folder), RAW_KEY)
 
 
+@job
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The nineteen declared checks on the rebuilt star; fails the run on any failure."""
     return raise_on_failures(star_checks(spark, _star(spark, folder)))
 
 
+@job
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Newest load stamp of the raw table and its age at the reference clock."""
     return freshness(_raw(spark, folder), LOAD_STAMP, FRESHNESS_CLOCK)
 
 
+@job
 def raw_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Latest load stamp of the raw table: the next run's watermark."""
     raw = _raw(spark, folder)
@@ -322,6 +359,7 @@ def raw_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return raw.agg(F.max(LOAD_STAMP).cast("timestamp_ntz").alias("watermark"))
 
 
+@job
 def null_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null count and share for every column of the raw table."""
     return profile_nulls(_raw(spark, folder))
@@ -330,16 +368,19 @@ def null_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- feed cleansing and audits -----------------------------------------------------------
 
 
+@job
 def cleanse_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The export feed typed by the declared schema, one row per feed row."""
     return cleanse(_feed(spark, folder))
 
 
+@job
 def latest_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated feed: each complete key's last row in file order."""
     return latest_rows(cleanse(_feed(spark, folder)))
 
 
+@job
 def strip_and_null_text(spark: SparkSession, folder: str) -> DataFrame:
     """Five free-text columns stripped and with null tokens removed."""
     return cleanse(_feed(spark, folder)).select(
@@ -347,6 +388,7 @@ def strip_and_null_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def parse_incident_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's incident date text and its parsed date."""
     feed = _feed(spark, folder)
@@ -354,11 +396,13 @@ def parse_incident_dates(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select("source_file", "source_line", "incident_date_text", "incidentdate")
 
 
+@job
 def parse_event_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """The four 12-hour timestamp fields of every feed row, parsed."""
     return cleanse(_feed(spark, folder)).select("source_file", "source_line", "alarmdttm", "arrivaldttm", "closedttm", "data_as_of")
 
 
+@job
 def coerce_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Count and money text coerced to integers and decimals."""
     return cleanse(_feed(spark, folder)).select(
@@ -366,38 +410,45 @@ def coerce_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@job
 def quarantine_bad_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows whose incident number or exposure number is missing or unparseable."""
     return quarantine(_feed(spark, folder))
 
 
+@job
 def profile_unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per typed column: values present in the export and values that fail to parse."""
     raw_types = {f.name: f.dataType.simpleString() for f in _raw(spark, folder).schema.fields}
     return feed_audit.profile_unparseable_values(_feed(spark, folder), raw_types)
 
 
+@job
 def feed_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines repeated verbatim within one file."""
     return feed_audit.feed_duplicate_lines(_feed(spark, folder))
 
 
+@job
 def feed_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys repeated across the feed with their number of distinct versions."""
     return feed_audit.feed_key_conflicts(cleanse(_feed(spark, folder)))
 
 
+@job
 def classify_batch_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each deduplicated feed key as insert, update or unchanged against raw."""
     return feed_audit.classify_batch_changes(latest_rows(cleanse(_feed(spark, folder))), _raw(spark, folder))
 
 
+@job
 def export_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: rows read, quarantined and passing the raw table's watermark."""
     watermark = high_water_mark(_raw(spark, folder), LOAD_STAMP)
     return feed_audit.export_load_metrics(cleanse(_feed(spark, folder)), watermark)
 
 
+@job
 def raw_table_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Raw table columns from the export header and the declared types, plus the load stamp.
 
@@ -416,16 +467,19 @@ def raw_table_schema(spark: SparkSession, folder: str) -> DataFrame:
 # --- correction files -------------------------------------------------------------------
 
 
+@job
 def scan_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Correction files read line by line into header-labelled text fields."""
     return corrections.scan_csv_export(read_table(spark, folder, "feed_lines"))
 
 
+@job
 def normalize_feed_header(spark: SparkSession, folder: str) -> DataFrame:
     """Correction file headers cleaned to raw column names, with collisions flagged."""
     return corrections.normalize_feed_header(read_table(spark, folder, "feed_lines"))
 
 
+@job
 def validate_correction_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header problems of each correction file against the raw table's columns."""
     raw_columns = _raw(spark, folder).columns
@@ -442,6 +496,7 @@ def _run(spark: SparkSession, folder: str, run_id: int):
     return row
 
 
+@job
 def ingest_export_file(spark: SparkSession, folder: str, run_id: int = DAILY_RUN_ID, store: TableStore | None = None):
     """Load one run's export file into the raw table and publish the result.
 
@@ -459,12 +514,14 @@ def ingest_export_file(spark: SparkSession, folder: str, run_id: int = DAILY_RUN
     return store, result.rows_loaded
 
 
+@job
 def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after the daily run's export has been loaded."""
     store, _ = ingest_export_file(spark, folder)
     return store.read("incident_raw")
 
 
+@job
 def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run: ingest the day's export; if rows loaded, rebuild the star and run the checks.
 
@@ -482,16 +539,19 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
+@job
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after every run of the run log has been replayed."""
     return replay.replay_raw(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))
 
 
+@job
 def late_rows_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per completed run: rows skipped as late or undated by the watermark, and rows loaded."""
     return replay.late_rows_per_run(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))
 
 
+@job
 def replay_with_incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after replaying every run with an incremental refresh after each loading run."""
     return replay.replay_fact(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))

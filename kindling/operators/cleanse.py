@@ -82,26 +82,29 @@ def cleanse_by_schema(
     """Cleanse every column of an all-text batch.
 
     ``keep`` lists bookkeeping columns (file name, line number) copied unchanged.
-    Two narrow projections: first null tokens and stripping (undeclared
-    columns only lose the read-time tokens), then typed parsing of the declared
-    columns, which refers to the first step's columns by name so that
+    Each stage is its own narrow projection over the previous stage's columns -
+    read-time tokens, stripping, stripped tokens, typed parsing - so every
+    expression reads a plain column and is evaluated once per value, and
     expression trees stay small however wide the batch is.
     """
     keep = list(keep)
     columns = [c for c in df.columns if c not in keep]
     declared = {c: declared_types[c] for c in columns if c in declared_types}
-    first = [F.col(c) for c in keep]
-    for c in columns:
-        sql = cleansed_text_sql(c, read_tokens, stripped_tokens) if c in declared else null_read_tokens_sql(sql_ident(c), read_tokens)
-        first.append(F.expr(sql).alias(c))
-    texts = df.select(*first)
-    second = [F.col(c) for c in keep]
-    for c in columns:
-        if c in declared and declared[c].lower() != "string":
-            second.append(F.expr(typed_value_sql(sql_ident(c), declared[c])).alias(c))
-        else:
-            second.append(F.col(c))
-    return texts.select(*second)
+
+    def stage(frame: DataFrame, build) -> DataFrame:
+        exprs = [F.col(c) for c in keep]
+        for c in columns:
+            sql = build(c)
+            exprs.append(F.expr(sql).alias(c) if sql else F.col(c))
+        return frame.select(*exprs)
+
+    tokens = stage(df, lambda c: null_read_tokens_sql(sql_ident(c), read_tokens))
+    stripped = stage(tokens, lambda c: strip_whitespace_sql(sql_ident(c)) if c in declared else None)
+    texts = stage(stripped, lambda c: null_stripped_tokens_sql(sql_ident(c), stripped_tokens) if c in declared else None)
+    return stage(
+        texts,
+        lambda c: typed_value_sql(sql_ident(c), declared[c]) if c in declared and declared[c].lower() != "string" else None,
+    )
 
 
 def conform_columns(df: DataFrame, columns: Iterable[str], types: Mapping[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindling.operators.cleanse import cleanse_by_schema, conform_columns
+from kindling.operators.partitioning import spread_for_cpu
 from kindling.operators.incremental import (
     format_timestamp,
     high_water_mark,
@@ -44,9 +45,12 @@ def cleanse_feed(feed: DataFrame) -> DataFrame:
 
     Read-time null tokens become null in every column; declared columns are
     then stripped of Unicode white space, lose the stripped null tokens and are
-    parsed by type.  The undeclared columns stay source text.
+    parsed by type.  The undeclared columns stay source text.  Input arriving in
+    fewer partitions than the cluster has cores is spread first, since parsing
+    is the CPU-heavy part of a load.
     """
-    return cleanse_by_schema(feed, CLEANSED_TYPES, keep=[c for c in POSITION_COLUMNS if c in feed.columns])
+    keep = [c for c in POSITION_COLUMNS if c in feed.columns]
+    return cleanse_by_schema(spread_for_cpu(feed), CLEANSED_TYPES, keep=keep)
 
 
 def key_present() -> F.Column:

@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Whole-stage code generation for a 66-column cleansing projection produces
+    # one method beyond the JVM's 64 KB limit; operators wider than this run
+    # with per-expression generated code instead, narrower plans keep fusing.
+    "spark.sql.codegen.maxFields": "64",
 }
 
 

@@ -84,3 +84,12 @@ def test_clean_column_name():
     assert clean_column_name("INCIDENT  NUMBER") == "incidentnumber"
     assert clean_column_name("Incident-Number") == "incidentnumber"
     assert clean_column_name("neighborhood_district") == "neighborhood_district"
+
+
+def test_timestamps_do_not_depend_on_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = one_column(spark, ["2023/03/12 02:30:00 AM", "2023/11/05 01:30:00 AM"], parse_timestamp_12h)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [datetime.datetime(2023, 3, 12, 2, 30), datetime.datetime(2023, 11, 5, 1, 30)]

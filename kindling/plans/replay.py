@@ -34,6 +34,7 @@ from kindling.operators.incremental import high_water_mark, last_row_per_key, up
 from kindling.plans.incident_schema import LOAD_STAMP, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
 from kindling.plans.ingest import key_present
 from kindling.plans.warehouse import base_incidents, fact_rows_direct, staging_incidents
+from kindling.session import work_dir
 
 COMPLETED = "Completed"
 STOPPED = ("Failed", "Crashed")
@@ -88,7 +89,10 @@ def run_outcomes(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_
     """Watermark before each run and whether it loaded rows; also the runs' candidate rows."""
     runs = run_log(flow_runs)
     run_list = runs.orderBy("run_id").collect()
-    candidates = run_rows(cleansed, runs, len(run_list)).where(key_present())
+    # Read twice (per-run summary, then the loaded rows): cleansed once and
+    # checkpointed to the shared checkpoint folder.
+    work_dir(spark)
+    candidates = run_rows(cleansed, runs, len(run_list)).where(key_present()).checkpoint()
     summary = {
         r["run_id"]: r
         for r in candidates.groupBy("run_id")
@@ -128,26 +132,37 @@ def outcome_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame:
     )
 
 
-def loaded_versions(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
-    """Per key and run, the row that run wrote (its last passing row), stamped with the run's clock."""
+def _passing_rows(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
+    """Candidate rows each run actually loaded: after its watermark, in a run that loaded."""
     runs = sized_broadcast(outcome_frame(spark, outcomes).where("loaded"), len(outcomes))
-    passing = candidates.drop("started_at", "state").join(runs, "run_id").where(
+    return candidates.drop("started_at", "state").join(runs, "run_id").where(
         F.col("watermark").isNull() | (F.col(WATERMARK_COLUMN) > F.col("watermark"))
     )
-    per_run = last_row_per_key(passing, [*RAW_KEY, "run_id"], ["source_line"])
-    return per_run.select(
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.select(
         *[c for c in RAW_COLUMNS if c != LOAD_STAMP],
         F.col("run_started_at").alias(LOAD_STAMP),
         "run_id",
     )
 
 
+def loaded_versions(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
+    """Per key and run, the row that run wrote (its last passing row), stamped with the run's clock."""
+    per_run = last_row_per_key(_passing_rows(spark, outcomes, candidates), [*RAW_KEY, "run_id"], ["source_line"])
+    return _stamped(per_run)
+
+
 def replay_raw(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> DataFrame:
-    """The raw table after every logged run, computed in one pass."""
+    """The raw table after every logged run, computed in one pass.
+
+    A key's stored row is the one written last: the last passing row of the
+    latest run that loaded it, found with one aggregation over (run, line).
+    """
     outcomes, candidates = run_outcomes(spark, raw, cleansed, flow_runs)
-    versions = loaded_versions(spark, outcomes, candidates)
-    latest = last_row_per_key(versions, RAW_KEY, ["run_id"]).select(*RAW_COLUMNS)
-    return upsert(raw.select(*RAW_COLUMNS), latest, RAW_KEY)
+    latest = last_row_per_key(_passing_rows(spark, outcomes, candidates), RAW_KEY, ["run_id", "source_line"])
+    return upsert(raw.select(*RAW_COLUMNS), _stamped(latest).select(*RAW_COLUMNS), RAW_KEY)
 
 
 def late_rows_per_run(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> DataFrame:
@@ -207,6 +222,7 @@ def replay_fact(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_r
             ),
         )
         .withColumn("__star", eligible_star)
+        .checkpoint()
     )
 
     # Latest fact date before each refresh: a running maximum over the run log.

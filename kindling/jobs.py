@@ -32,6 +32,7 @@ from kindling.operators.quality import (
 from kindling.plans import corrections, feed_audit, replay, reports
 from kindling.plans.incident_schema import FACT_COLUMNS, FACT_KEY, LOAD_STAMP, RAW_COLUMNS, RAW_KEY
 from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as latest_rows, load_export
+from kindling.plans.ingest import load_corrections
 from kindling.plans.ingest import quarantine_bad_keys as quarantine
 from kindling.plans.quality_suite import star_checks
 from kindling.plans.warehouse import (
@@ -53,6 +54,8 @@ from kindling.sources.tables import read_table
 FRESHNESS_CLOCK = "2025-07-01 00:00:00"
 # Raw rows loaded before this stamp make up the existing fact of the incremental examples.
 EXISTING_FACT_LOADED_BEFORE = "2025-03-01 00:00:00"
+# Load stamp given to correction files loaded by the corrections job.
+CORRECTIONS_CLOCK = "2025-07-01 00:00:00"
 # The run of the run log that the daily refresh job performs.
 DAILY_RUN_ID = 1
 
@@ -346,7 +349,7 @@ def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest load stamp of the raw table and its age at the reference clock."""
+    """Newest load stamp of the raw table and its age at a fixed clock."""
     return freshness(_raw(spark, folder), LOAD_STAMP, FRESHNESS_CLOCK)
 
 
@@ -555,3 +558,12 @@ def late_rows_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def replay_with_incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after replaying every run with an incremental refresh after each loading run."""
     return replay.replay_fact(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))
+
+
+@job
+def apply_correction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every loadable correction file into the raw table and publish it; returns the raw table."""
+    store = new_store(spark)
+    merged, _ = load_corrections(_raw(spark, folder), read_table(spark, folder, "feed_lines"), CORRECTIONS_CLOCK)
+    store.publish("incident_raw", merged, validate=lambda df: enforce_key(df, RAW_KEY))
+    return store.read("incident_raw")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindling.operators.cleanse import cleanse_by_schema, conform_columns
+from kindling.operators.dimensional import sized_broadcast
 from kindling.operators.partitioning import spread_for_cpu
+from kindling.session import work_dir
 from kindling.operators.incremental import (
     format_timestamp,
     high_water_mark,
@@ -130,3 +132,41 @@ def load_export(raw: DataFrame | None, cleansed: DataFrame, stamp: str, order=PO
     else:
         merged = upsert(raw, batch, RAW_KEY, batch_rows=rows)
     return LoadResult(merged, batch, rows, watermark)
+
+
+def load_corrections(raw: DataFrame, lines: DataFrame, stamp: str) -> tuple[DataFrame, int]:
+    """Load correction files (CSV text lines) into ``raw``; return the merged table and keys loaded.
+
+    Files with an unknown or colliding header column are left out; files may
+    lack columns.  Rows pass the same cleansing, key and watermark rules as an
+    export (a file without ``data_as_of`` keeps all its rows).  Per key and
+    column the last file carrying the column wins; columns no loaded file
+    carried keep their stored value for existing keys and are null for new ones.
+    """
+    from kindling.plans.corrections import correction_rows, latest_present_values, loadable_files
+
+    columns = [c for c in RAW_COLUMNS if c != LOAD_STAMP]
+    usable = lines.join(loadable_files(lines, RAW_COLUMNS, optional=(LOAD_STAMP,)), "source_file", "left_semi")
+    text_rows = correction_rows(usable, columns)
+    cleansed = cleanse_by_schema(text_rows, CLEANSED_TYPES, keep=["source_file", "source_line", "__present"])
+    watermark = format_timestamp(high_water_mark(raw, LOAD_STAMP))
+    passing = loadable_rows(cleansed)
+    if watermark is not None:
+        has_as_of = F.array_contains(F.col("__present"), F.lit(WATERMARK_COLUMN))
+        bound = F.lit(watermark).cast("timestamp_ntz")
+        passing = passing.where(~has_as_of | (F.col(WATERMARK_COLUMN).isNotNull() & (F.col(WATERMARK_COLUMN) > bound)))
+    others = [c for c in columns if c not in RAW_KEY]
+    work_dir(raw.sparkSession)
+    latest = latest_present_values(passing, RAW_KEY, others, ["source_file", "source_line"]).checkpoint()
+    loaded = latest.count()
+    if loaded == 0:
+        return raw, 0
+    stored = raw.join(sized_broadcast(latest.select(*RAW_KEY), loaded), list(RAW_KEY), "left_semi").select(
+        *RAW_KEY, *[F.col(c).alias(f"__stored_{c}") for c in others]
+    )
+    merged_rows = latest.join(stored, list(RAW_KEY), "left").select(
+        *RAW_KEY,
+        *[F.when(F.col(c).isNotNull(), F.col(f"{c}.v")).otherwise(F.col(f"__stored_{c}")).cast(raw_type(c)).alias(c) for c in others],
+    )
+    batch = stamp_load_time(merged_rows, LOAD_STAMP, stamp).select(*RAW_COLUMNS)
+    return upsert(raw.select(*RAW_COLUMNS), batch, RAW_KEY, batch_rows=loaded), loaded

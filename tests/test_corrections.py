@@ -47,3 +47,46 @@ def test_header_validation(spark):
     assert ("b.csv", "exposurenumber", "missing_column") in got
     assert not any(c == "data_loaded_at_dttm" for _, c, _ in got)
     assert not any(f == "a.csv" and i != "missing_column" for f, _, i in got)
+
+
+def test_correction_files_load_column_by_column(spark):
+    from kindling.plans.incident_schema import RAW_COLUMNS, raw_type
+    from kindling.plans.ingest import load_corrections
+
+    def raw_row(inc, exp, battalion, city, as_of):
+        values = dict.fromkeys(RAW_COLUMNS)
+        values.update(incidentnumber=inc, exposurenumber=exp, battalion=battalion, city=city)
+        return values, as_of
+
+    schema = ", ".join(f"`{c}` {raw_type(c)}" for c in RAW_COLUMNS)
+    stored = spark.createDataFrame([], schema)
+    rows = []
+    for inc, battalion, city in (("1", "B01", "Port Alder"), ("2", "B02", "Port Alder")):
+        values, _ = raw_row(inc, 0, battalion, city, None)
+        rows.append(tuple(values[c] for c in RAW_COLUMNS))
+    raw = spark.createDataFrame(rows, stored.schema).selectExpr(
+        *[c if c != "data_loaded_at_dttm" else "timestamp_ntz'2025-01-01 00:00:00' AS data_loaded_at_dttm" for c in RAW_COLUMNS]
+    )
+    # Correction files made up for the test: a dropped column, reordered columns,
+    # a repeated key, a late row and a file whose header cannot be loaded.
+    lines = spark.createDataFrame(
+        [
+            ("c1.csv", 1, "Exposure Number,Incident Number,Battalion,data_as_of"),
+            ("c1.csv", 2, "0,1, B07 ,2025/02/01 10:00:00 AM"),
+            ("c1.csv", 3, "0,2,B09,2024/12/01 10:00:00 AM"),
+            ("c2.csv", 1, "Incident Number,Exposure Number,City"),
+            ("c2.csv", 2, "1,0,PORT ALDER"),
+            ("c2.csv", 3, "3,0,Kestrel"),
+            ("c2.csv", 4, "3,0,Kestrel Park"),
+            ("c3.csv", 1, "Incident Number,Exposure Number,Bogus Column"),
+            ("c3.csv", 2, "1,0,x"),
+        ],
+        "source_file string, line_no long, line string",
+    )
+    merged, loaded = load_corrections(raw, lines, "2025-07-01 00:00:00")
+    got = {(r.incidentnumber, r.exposurenumber): r for r in merged.collect()}
+    assert loaded == 2 and set(got) == {("1", 0), ("2", 0), ("3", 0)}
+    assert (got[("1", 0)].battalion, got[("1", 0)].city) == ("B07", "PORT ALDER")
+    assert str(got[("1", 0)].data_loaded_at_dttm) == "2025-07-01 00:00:00"
+    assert (got[("2", 0)].battalion, str(got[("2", 0)].data_loaded_at_dttm)) == ("B02", "2025-01-01 00:00:00")
+    assert (got[("3", 0)].battalion, got[("3", 0)].city) == (None, "Kestrel Park")

@@ -511,7 +511,8 @@ def ingest_export_file(spark: SparkSession, folder: str, run_id: int = DAILY_RUN
     if raw is None:
         raw = _raw(spark, folder)
     rows = cleanse(_feed(spark, folder).where(F.col("source_file") == run["csv_file_path"]))
-    result = load_export(raw, rows, run["started_at"].isoformat(sep=" "))
+    clock = run["started_at"] or run["scheduled_for"]
+    result = load_export(raw, rows, clock.isoformat(sep=" "))
     if result.loaded or store.read("incident_raw") is None:
         store.publish("incident_raw", result.raw.select(*RAW_COLUMNS), validate=lambda df: enforce_key(df, RAW_KEY))
     return store, result.rows_loaded

@@ -54,12 +54,12 @@ def run_log(flow_runs: DataFrame) -> DataFrame:
     """The run log with the number of file rows each run may have committed.
 
     A completed run reads its whole file; a stopped run (failed or crashed)
-    committed only the first ``rows_committed_before_stop`` rows it read.
+    committed only the first ``rows_committed_before_stop`` rows it read.  A
+    run's clock is its start time, or its scheduled time when no start was logged.
     """
     limit = F.when(F.col("state").isin(*STOPPED), F.coalesce(F.col("rows_committed_before_stop"), F.lit(0)))
-    return flow_runs.select(
-        "run_id", "csv_file_path", "started_at", "state", limit.cast("long").alias("row_limit")
-    )
+    clock = F.coalesce(F.col("started_at"), F.col("scheduled_for")).alias("started_at")
+    return flow_runs.select("run_id", "csv_file_path", clock, "state", limit.cast("long").alias("row_limit"))
 
 
 def run_rows(cleansed: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:

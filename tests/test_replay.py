@@ -59,7 +59,7 @@ RUNS = [
     (1, "f1", ts("2025-05-01 02:00:00"), ts("2025-05-01 02:00:05"), ts("2025-05-01 02:10:00"), "Completed", None, "scheduled", 10000, "raw"),
     (2, "f2", ts("2025-05-02 02:00:00"), ts("2025-05-02 02:00:05"), ts("2025-05-02 02:10:00"), "Failed", 2, "scheduled", 10000, "raw"),
     (3, "f2", ts("2025-05-02 08:00:00"), ts("2025-05-02 08:00:05"), ts("2025-05-02 08:10:00"), "Completed", None, "manual retry", 10000, "raw"),
-    (4, "f3", ts("2025-05-03 02:00:00"), ts("2025-05-03 02:00:05"), ts("2025-05-03 02:10:00"), "Completed", None, "scheduled", 10000, "raw"),
+    (4, "f3", ts("2025-05-03 02:00:00"), None, ts("2025-05-03 02:10:00"), "Completed", None, "scheduled", 10000, "raw"),
 ]
 
 

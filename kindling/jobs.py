@@ -343,8 +343,12 @@ def check_raw_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The nineteen declared checks on the rebuilt star; fails the run on any failure."""
-    return raise_on_failures(star_checks(spark, _star(spark, folder)))
+    """The nineteen declared checks on the rebuilt star; fails the run on any failure.
+
+    The star is published first, so every check reads stored columns instead
+    of recomputing the fact.
+    """
+    return raise_on_failures(star_checks(spark, publish_star(new_store(spark), _raw(spark, folder))))
 
 
 @job

@@ -141,7 +141,18 @@ def run_checks(spark: SparkSession, models: Mapping[str, DataFrame], checks: Seq
     DataFrame, so raising on failures and returning the report do not
     recompute the checks.
     """
-    parts = [check_failures(models, c) for c in checks]
+    not_null: dict[str, list[str]] = {}
+    for c in checks:
+        if c.kind == "not_null":
+            not_null.setdefault(c.model, []).append(c.column)
+    # All presence checks of one model share a single aggregation pass.
+    parts = [
+        null_counts(models[model], columns).select(
+            F.lit(model).alias("model"), F.lit("not_null").alias("check"), "column", F.col("null_rows").cast("long").alias("failures")
+        )
+        for model, columns in not_null.items()
+    ]
+    parts += [check_failures(models, c) for c in checks if c.kind != "not_null"]
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)

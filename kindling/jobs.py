@@ -503,8 +503,7 @@ def _run(spark: SparkSession, folder: str, run_id: int):
     return row
 
 
-@job
-def ingest_export_file(spark: SparkSession, folder: str, run_id: int = DAILY_RUN_ID, store: TableStore | None = None):
+def _load_run(spark: SparkSession, folder: str, run_id: int = DAILY_RUN_ID, store: TableStore | None = None):
     """Load one run's export file into the raw table and publish the result.
 
     Returns ``(store, rows_loaded)``; the raw table is the store's ``incident_raw``.
@@ -523,9 +522,9 @@ def ingest_export_file(spark: SparkSession, folder: str, run_id: int = DAILY_RUN
 
 
 @job
-def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table after the daily run's export has been loaded."""
-    store, _ = ingest_export_file(spark, folder)
+def ingest_export_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after the daily run's export has been loaded and published."""
+    store, _ = _load_run(spark, folder)
     return store.read("incident_raw")
 
 
@@ -537,7 +536,7 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     run without undoing the writes.  Returns the fact after the run (empty
     when nothing loaded and no fact exists).
     """
-    store, loaded = ingest_export_file(spark, folder)
+    store, loaded = _load_run(spark, folder)
     if loaded:
         star = publish_star(store, store.read("incident_raw"))
         raise_on_failures(star_checks(spark, star))

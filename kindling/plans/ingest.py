@@ -118,12 +118,14 @@ def prepare_batch(cleansed: DataFrame, watermark, stamp: str, order=POSITION) ->
 def load_export(raw: DataFrame | None, cleansed: DataFrame, stamp: str, order=POSITION) -> LoadResult:
     """Load one export's cleansed rows into ``raw`` (``None`` for a first load).
 
-    The watermark is the raw table's newest load stamp.  The batch is counted
-    once; a small batch has its keys broadcast so the raw table is merged
+    The watermark is the raw table's newest load stamp.  The batch is cleansed
+    and deduplicated once and checkpointed to the shared checkpoint folder, then
+    counted; a small batch has its keys broadcast so the raw table is merged
     without being shuffled.
     """
     watermark = high_water_mark(raw, LOAD_STAMP)
-    batch = prepare_batch(cleansed, watermark, stamp, order)
+    work_dir(cleansed.sparkSession)
+    batch = prepare_batch(cleansed, watermark, stamp, order).checkpoint()
     rows = batch.count()
     if raw is None:
         merged = batch

@@ -35,3 +35,26 @@ def test_cleansing_reads_only_needed_columns(spark, data_dir):
     df = jobs.strip_and_null_text(spark, os.path.join(data_dir, "sf0.001"))
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line or "Scan parquet" in line]
     assert scan and "incidentdate" not in scan[0] and "battalion" in scan[0]
+
+
+def test_clustered_fact_files_are_sorted_by_date_and_key(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from kindling.operators.layout import clustered_writer
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, os.path.join(data_dir, "sf0.01"), "incident_raw")
+    fact = star_frames(raw).fact.withColumn("incident_year", F.year("incident_date"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    path = store.publish("fct", fact, writer=clustered_writer(["incident_year"], ["incident_date", "incident_number", "exposure_number"], 4))
+    files = glob.glob(f"{path}/incident_year=*/*.parquet")
+    assert len({f.split("incident_year=")[1].split("/")[0] for f in files}) > 5
+    for f in files:
+        year = int(f.split("incident_year=")[1].split("/")[0])
+        rows = pq.read_table(f, columns=["incident_date", "incident_number", "exposure_number"]).to_pylist()
+        keys = [(r["incident_date"], r["incident_number"], r["exposure_number"]) for r in rows]
+        assert keys == sorted(keys)
+        assert all(r["incident_date"].year == year for r in rows)
+    assert store.read("fct").count() == fact.count()

@@ -1,0 +1,34 @@
+"""Row numbers within groups without gathering a group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def ordinal_within_group(df: DataFrame, group: str, order: Sequence[str], name: str = "ordinal", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row within its group, in ``order``.
+
+    ``row_number`` over a window sends a whole group to one task; one group
+    may hold a large share of all rows.  Instead the rows are range-partitioned
+    on ``(group, order)`` - a hot group is cut across many tasks - and sorted
+    within each task.  A small table of row counts per (task, group) gives
+    each slice its offset, and a row's position is that offset plus its index
+    inside the slice.  Rows with equal ``order`` values get distinct,
+    arbitrary positions among themselves.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__id", F.monotonically_increasing_id())
+    )
+    slices = ranged.groupBy("__part", group).agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).select("__part", group, "__offset", "__first")
+    numbered = ranged.join(offsets, ["__part", group])
+    return numbered.withColumn(name, F.col("__offset") + (F.col("__id") - F.col("__first")) + 1).drop("__part", "__id", "__offset", "__first")

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from kindling.operators.dimensional import sized_broadcast
 from kindling.operators.incremental import high_water_mark, last_row_per_key, upsert
+from kindling.operators.ordinal import ordinal_within_group
 from kindling.plans.incident_schema import LOAD_STAMP, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
 from kindling.plans.ingest import key_present
 from kindling.plans.warehouse import base_incidents, fact_rows_direct, staging_incidents
@@ -66,8 +67,9 @@ def run_rows(cleansed: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
     """Each run's candidate rows: its file's rows, cut to the committed prefix for stopped runs.
 
     The prefix is counted over all rows read, in line order.  Rows are ranked
-    only in files whose stopped run committed fewer rows than the file holds;
-    every other file is taken whole without any ordering work.
+    only in files whose stopped run committed fewer rows than the file holds,
+    with positions computed across many tasks (a file may hold a large share
+    of all rows); every other file is taken whole without any ordering work.
     """
     runs = sized_broadcast(runs.withColumnRenamed("csv_file_path", "source_file"), run_count)
     sizes = cleansed.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))
@@ -77,9 +79,8 @@ def run_rows(cleansed: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
     taken = cleansed.join(whole_runs.drop("row_limit"), "source_file")
     if cut_runs:
         cut_files = cut.select("source_file", "run_id", "started_at", "state", "row_limit")
-        ranked = cleansed.join(F.broadcast(cut_files.select("source_file").distinct()), "source_file").withColumn(
-            "__ordinal", F.row_number().over(Window.partitionBy("source_file").orderBy("source_line"))
-        )
+        in_cut_files = cleansed.join(F.broadcast(cut_files.select("source_file").distinct()), "source_file")
+        ranked = ordinal_within_group(in_cut_files, "source_file", ["source_line"], "__ordinal")
         prefix = ranked.join(F.broadcast(cut_files), "source_file").where(F.col("__ordinal") <= F.col("row_limit"))
         taken = taken.unionByName(prefix.drop("__ordinal", "row_limit"))
     return taken

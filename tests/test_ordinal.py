@@ -1,0 +1,17 @@
+"""Positions within groups computed across tasks equal row_number over a window."""
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from kindling.operators.ordinal import ordinal_within_group
+
+
+def test_matches_row_number_with_a_hot_group(spark):
+    # One file holds most rows (made up for the test); lines are unique within a file.
+    rows = [("hot", line) for line in range(0, 30000, 3)] + [(f"f{i}", line) for i in range(50) for line in range(i, 40)]
+    df = spark.createDataFrame(rows, "source_file string, source_line long")
+    got = ordinal_within_group(df, "source_file", ["source_line"], partitions=16)
+    expected = df.withColumn("ordinal", F.row_number().over(Window.partitionBy("source_file").orderBy("source_line")))
+    assert sorted(map(tuple, got.select("source_file", "source_line", "ordinal").collect())) == sorted(
+        map(tuple, expected.select("source_file", "source_line", "ordinal").collect())
+    )

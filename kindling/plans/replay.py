@@ -79,9 +79,10 @@ def run_rows(cleansed: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
     taken = cleansed.join(whole_runs.drop("row_limit"), "source_file")
     if cut_runs:
         cut_files = cut.select("source_file", "run_id", "started_at", "state", "row_limit")
-        in_cut_files = cleansed.join(F.broadcast(cut_files.select("source_file").distinct()), "source_file")
+        # At most one row per run: bounded by the run log, which is already counted.
+        in_cut_files = cleansed.join(sized_broadcast(cut_files.select("source_file").distinct(), run_count), "source_file")
         ranked = ordinal_within_group(in_cut_files, "source_file", ["source_line"], "__ordinal")
-        prefix = ranked.join(F.broadcast(cut_files), "source_file").where(F.col("__ordinal") <= F.col("row_limit"))
+        prefix = ranked.join(sized_broadcast(cut_files, run_count), "source_file").where(F.col("__ordinal") <= F.col("row_limit"))
         taken = taken.unionByName(prefix.drop("__ordinal", "row_limit"))
     return taken
 

@@ -238,6 +238,13 @@ def approx_distinct_incidents_per_year(spark: SparkSession, folder: str) -> Data
     return reports.approx_distinct_incidents_per_year(star.fact, star.dim_time)
 
 
+@job
+def response_times_by_battalion_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarm-to-arrival times per battalion and year: responses, mean and longest, in seconds."""
+    star = _star(spark, folder)
+    return reports.response_times_by_battalion_year(star.fact, star.dim_time, star.dim_battalion)
+
+
 @job
 def rows_dropped_from_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows that never reach the fact, by reason."""

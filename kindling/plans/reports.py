@@ -80,3 +80,23 @@ def rows_dropped_from_fact(staging: DataFrame) -> DataFrame:
     )
     dropped = staging.select(reason.alias("reason")).where(F.col("reason").isNotNull())
     return dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def response_times_by_battalion_year(fact: DataFrame, time_dim: DataFrame, battalion_dim: DataFrame, time_rows: int | None = None, battalion_rows: int | None = None) -> DataFrame:
+    """Time from alarm to first arrival per battalion and year, in seconds.
+
+    Only fact rows with both times and an arrival not before the alarm count.
+    Returns responses, the mean and the longest response; every aggregate
+    merges map-side, so a busy battalion never gathers in one task.
+    """
+    timed = fact.where(
+        F.col("alarm_dttm").isNotNull() & F.col("arrival_dttm").isNotNull() & (F.col("arrival_dttm") >= F.col("alarm_dttm"))
+    ).withColumn("__seconds", F.timestamp_diff("SECOND", F.col("alarm_dttm"), F.col("arrival_dttm")))
+    with_year = _with_year(timed, time_dim, time_rows)
+    with_name = join_dimension(with_year, battalion_dim, "battalion_key", "battalion_key", battalion_rows)
+    stats = with_name.groupBy("year", "battalion_name").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.avg("__seconds").cast("double").alias("mean_response_seconds"),
+        F.max("__seconds").cast("long").alias("max_response_seconds"),
+    )
+    return stats.select(F.col("year").cast("int"), "battalion_name", "responses", "mean_response_seconds", "max_response_seconds").orderBy("year", "battalion_name")

@@ -65,15 +65,19 @@ def coerce_decimal_sql(x: str, precision: int = 38, scale: int = 9) -> str:
     return f"CASE WHEN {_plain_number_sql(x)} THEN try_cast({x} AS DECIMAL({precision},{scale})) END"
 
 
-def coerce_integer_sql(x: str) -> str:
-    """SQL: clean numeric text to a 32-bit integer when integral and in range; null otherwise."""
-    as_double = f"try_cast({x} AS DOUBLE)"
+def integer_from_double_sql(x: str, as_double: str) -> str:
+    """SQL: the integer value of text ``x`` whose double reading is ``as_double``; null unless clean, integral and in range."""
     return (
         f"CASE WHEN {_plain_number_sql(x)} AND {as_double} % 1 = 0 "
         f"AND {as_double} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({as_double} AS INT) END"
     )
 
 
+def coerce_integer_sql(x: str) -> str:
+    """SQL: clean numeric text to a 32-bit integer when integral and in range; null otherwise."""
+    return integer_from_double_sql(x, f"try_cast({x} AS DOUBLE)")
+
+
 def parse_date_ymd(name: str) -> Column:
     """Column ``name`` parsed as a ``yyyy/M/d`` date ('2023/1/5' and '2023/01/05' alike)."""
     return F.expr(parse_date_ymd_sql(sql_ident(name)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kindling.functions.parse import (
     coerce_decimal_sql,
     coerce_integer_sql,
+    integer_from_double_sql,
     parse_date_ymd_sql,
     parse_timestamp_12h_sql,
 )
@@ -101,10 +102,19 @@ def cleanse_by_schema(
     tokens = stage(df, lambda c: null_read_tokens_sql(sql_ident(c), read_tokens))
     stripped = stage(tokens, lambda c: strip_whitespace_sql(sql_ident(c)) if c in declared else None)
     texts = stage(stripped, lambda c: null_stripped_tokens_sql(sql_ident(c), stripped_tokens) if c in declared else None)
-    return stage(
-        texts,
-        lambda c: typed_value_sql(sql_ident(c), declared[c]) if c in declared and declared[c].lower() != "string" else None,
-    )
+    # Integer columns are read as doubles once, in their own projection, and
+    # then checked for being integral and in range.
+    integers = [c for c in columns if c in declared and declared[c].lower() in ("int", "integer")]
+    numbered = texts.select("*", *[F.expr(f"try_cast({sql_ident(c)} AS DOUBLE)").alias(f"__num_{c}") for c in integers])
+
+    def typed(c: str) -> str | None:
+        if c in integers:
+            return integer_from_double_sql(sql_ident(c), sql_ident(f"__num_{c}"))
+        if c in declared and declared[c].lower() != "string":
+            return typed_value_sql(sql_ident(c), declared[c])
+        return None
+
+    return stage(numbered, typed)
 
 
 def conform_columns(df: DataFrame, columns: Iterable[str], types: Mapping[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:

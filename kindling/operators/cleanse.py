@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindling.functions.parse import (
@@ -37,6 +37,7 @@ class ColumnCollisionError(ValueError):
 
 def clean_names(names: Iterable[str]) -> list[str]:
     """Clean header names; raise when two of them clean to the same name."""
+    names = list(names)
     cleaned = [clean_column_name(n) for n in names]
     seen: dict[str, str] = {}
     for original, name in zip(names, cleaned):

@@ -85,7 +85,8 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return star_frames(_raw(spark, folder))
+    """The star over the folder's raw table, dimensions computed and counted first."""
+    return star_frames(_raw(spark, folder), materialize_dimensions=True)
 
 
 # --- models -------------------------------------------------------------------------
@@ -200,49 +201,49 @@ def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
 def incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per calendar year, ordered by year."""
     star = _star(spark, folder)
-    return reports.incidents_per_year(star.fact, star.dim_time)
+    return reports.incidents_per_year(star.fact, star.dim_time, star.sizes[0])
 
 
 @job
 def incidents_by_situation_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per year and primary situation, year ascending and count descending."""
     star = _star(spark, folder)
-    return reports.incidents_by_situation_year(star.fact, star.dim_time)
+    return reports.incidents_by_situation_year(star.fact, star.dim_time, star.sizes[0])
 
 
 @job
 def avg_units_per_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """Mean suppression units per battalion, highest first."""
     star = _star(spark, folder)
-    return reports.avg_units_per_battalion(star.fact, star.dim_battalion)
+    return reports.avg_units_per_battalion(star.fact, star.dim_battalion, star.sizes[2])
 
 
 @job
 def incidents_by_district_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per year and supervisor district."""
     star = _star(spark, folder)
-    return reports.incidents_by_district_year(star.fact, star.dim_time, star.dim_district)
+    return reports.incidents_by_district_year(star.fact, star.dim_time, star.dim_district, star.sizes[0], star.sizes[1])
 
 
 @job
 def distinct_incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct incident numbers per calendar year."""
     star = _star(spark, folder)
-    return reports.distinct_incidents_per_year(star.fact, star.dim_time)
+    return reports.distinct_incidents_per_year(star.fact, star.dim_time, star.sizes[0])
 
 
 @job
 def approx_distinct_incidents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based estimate of distinct incident numbers per year."""
     star = _star(spark, folder)
-    return reports.approx_distinct_incidents_per_year(star.fact, star.dim_time)
+    return reports.approx_distinct_incidents_per_year(star.fact, star.dim_time, star.sizes[0])
 
 
 @job
 def response_times_by_battalion_year(spark: SparkSession, folder: str) -> DataFrame:
     """Alarm-to-arrival times per battalion and year: responses, mean and longest, in seconds."""
     star = _star(spark, folder)
-    return reports.response_times_by_battalion_year(star.fact, star.dim_time, star.dim_battalion)
+    return reports.response_times_by_battalion_year(star.fact, star.dim_time, star.dim_battalion, star.sizes[0], star.sizes[2])
 
 
 @job
@@ -323,15 +324,15 @@ def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Fact foreign keys with no dimension row: (column, value, rows)."""
     star = _star(spark, folder)
     declared = (
-        ("incident_time_key", star.dim_time, "time_key"),
-        ("district_key", star.dim_district, "district_key"),
-        ("battalion_key", star.dim_battalion, "battalion_key"),
+        ("incident_time_key", star.dim_time, "time_key", star.sizes[0]),
+        ("district_key", star.dim_district, "district_key", star.sizes[1]),
+        ("battalion_key", star.dim_battalion, "battalion_key", star.sizes[2]),
     )
     parts = [
-        check_relationships(star.fact, col, dim, field).select(
+        check_relationships(star.fact, col, dim, field, rows).select(
             F.lit(col).alias("column"), F.col("value").cast("string").alias("value"), F.col("rows").cast("long")
         )
-        for col, dim, field in declared
+        for col, dim, field, rows in declared
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -21,6 +21,7 @@ from kindling.operators.dimensional import date_dimension, lookup_surrogate_keys
 from kindling.operators.incremental import incremental_date_filter
 from kindling.operators.quality import enforce_key
 from kindling.plans.incident_schema import BASE_NAMES, FACT_COLUMNS, FACT_KEY, STAGING_NAMES, raw_type
+from kindling.session import work_dir
 from kindling.sources.store import TableStore
 
 
@@ -113,13 +114,25 @@ class Star:
     dim_district: DataFrame
     dim_battalion: DataFrame
     staging: DataFrame | None = None
+    sizes: tuple[int | None, int | None, int | None] = (None, None, None)
 
 
-def star_frames(raw: DataFrame) -> Star:
-    """The full star over a raw table, as lazy DataFrames."""
+def star_frames(raw: DataFrame, materialize_dimensions: bool = False) -> Star:
+    """The full star over a raw table.
+
+    Lazily by default.  With ``materialize_dimensions`` the three small
+    dimensions are computed first, checkpointed to the shared checkpoint folder
+    and counted, so every join of the fact to them is a broadcast of a known
+    size and the fact itself is never shuffled for those joins.
+    """
     staging = staging_incidents(base_incidents(raw))
     t, d, b = dim_time(staging), dim_district(staging), dim_battalion(staging)
-    return Star(fact_incidents(staging, t, d, b), t, d, b, staging)
+    sizes = (None, None, None)
+    if materialize_dimensions:
+        work_dir(raw.sparkSession)
+        t, d, b = t.checkpoint(), d.checkpoint(), b.checkpoint()
+        sizes = (t.count(), d.count(), b.count())
+    return Star(fact_incidents(staging, t, d, b, sizes), t, d, b, staging, sizes)
 
 
 def publish_dimensions(store: TableStore, staging: DataFrame) -> tuple[Star, tuple[int, int, int]]:
@@ -130,7 +143,7 @@ def publish_dimensions(store: TableStore, staging: DataFrame) -> tuple[Star, tup
         store.publish(name, build(staging), validate=lambda df, key=key: enforce_key(df, [key]))
         dims[name] = store.read(name)
         sizes.append(dims[name].count())
-    star = Star(None, dims["dim_time"], dims["dim_district"], dims["dim_battalion"], staging)
+    star = Star(None, dims["dim_time"], dims["dim_district"], dims["dim_battalion"], staging, tuple(sizes))
     return star, tuple(sizes)
 
 

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = _state(stars)
     while state[0]:
         both = stars.union(stars.select("root", "node"))
-        lowest = both.groupBy("node").agg(F.min("root").alias("low"))
+        # Written first: a join on fresh partitions lets Spark split those of nodes with very many neighbours.
+        lowest = saved(both.groupBy("node").agg(F.min("root").alias("low")), "lowest")
         large = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.least("node", "low").alias("root"))
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(lowest, "node").select(F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("low").alias("root"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindling.llm.common import column, packed, unpacked
+from kindling.llm.common import column, packed, saved, unpacked
 
 
 def line_key(line: bytes) -> bytes:
@@ -61,7 +61,8 @@ def drop_common_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     source = documents.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"), packed(documents, text_column).alias("rest"))
     hashes = _line_hashes(source, min_chars)
-    common = hashes.groupBy("line").agg(F.count("*").alias("documents"), F.max("id").alias("keeper")).where(F.col("documents") >= min_documents).select("line", "keeper")
+    # Written first: a join on fresh partitions lets Spark split those of very common lines.
+    common = saved(hashes.groupBy("line").agg(F.count("*").alias("documents"), F.max("id").alias("keeper")).where(F.col("documents") >= min_documents).select("line", "keeper"), "common-lines")
     drops = hashes.join(common, "line").where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy(F.col("id").alias("drop_id")).agg(F.collect_set("line").alias("drops"))
     joined = source.join(drops.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("drop_id")), "left").select("text", "drops", "rest")
 

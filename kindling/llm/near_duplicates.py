@@ -171,12 +171,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     source = documents.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"))
     signatures = saved(_signatures(source, shingle_words, percent), "signatures")
     usable = signatures.where("id is not null and n_shingles > 0")
-    classes = usable.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    # Classes and leaders are written first: a join on fresh partitions lets Spark split those of very large groups.
+    classes = saved(usable.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = usable.select("id", "print").join(classes.where("copies > 1"), "print").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     firsts = usable.join(classes.select(F.col("first").alias("id"), "print"), ["id", "print"])
 
     buckets = firsts.select("id", F.posexplode("bands").alias("band", "key"))
-    leaders = buckets.groupBy("band", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1")
+    leaders = saved(buckets.groupBy("band", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1"), "leaders")
     families = connected_components(buckets.join(leaders, ["band", "key"]).where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")))
     families = families.union(families.select("component", "component").distinct())
 

@@ -106,7 +106,7 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     payload = F.coalesce(column(payload_column).cast("binary"), F.lit(b""))
     source = pages.select(column(id_column).alias("id"), column(url_column).cast("string").alias("url"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     large = source.where(F.octet_length("payload") >= min_revisit_bytes).select("id", "digest")
-    shared = large.groupBy("digest").agg(F.max("id").alias("target"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    shared = saved(large.groupBy("digest").agg(F.max("id").alias("target"), F.count("*").alias("pages")).where("pages > 1").drop("pages"), "shared-payloads")
     revisits = large.join(shared, "digest").where(~F.col("id").eqNullSafe(F.col("target"))).distinct()
     # A note on each revisit sorts right before its page, so payloads move only once.
     notes = revisits.select("id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", F.col("target").cast("string").alias("target"))

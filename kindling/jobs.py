@@ -29,7 +29,7 @@ from kindling.operators.quality import (
     raise_on_failures,
     source_freshness as freshness,
 )
-from kindling.plans import corrections, feed_audit, replay, reports
+from kindling.plans import corrections, feed_audit, replay, reports, warehouse
 from kindling.plans.incident_schema import FACT_COLUMNS, FACT_KEY, LOAD_STAMP, RAW_COLUMNS, RAW_KEY
 from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as latest_rows, load_export
 from kindling.plans.ingest import load_corrections
@@ -42,6 +42,7 @@ from kindling.plans.warehouse import (
     incremental_date_filter,
     latest_fact_date,
     merge_fact,
+    publish_dimension,
     publish_dimensions,
     publish_star,
     star_frames,
@@ -89,34 +90,42 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return star_frames(_raw(spark, folder), materialize_dimensions=True)
 
 
+def _staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging model over the folder's raw table, computed only when it is read."""
+    return warehouse.staging_incidents(warehouse.base_incidents(_raw(spark, folder)))
+
+
 # --- models -------------------------------------------------------------------------
 
 
+@job
+def base_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's 66 columns under readable names, with their declared types."""
+    return warehouse.base_incidents(_raw(spark, folder))
+
+
 @job
 def staging_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-column staging model over the raw table."""
-    return _star(spark, folder).staging
+    return _staging(spark, folder)
 
 
 @job
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension, replaced whole on each build."""
-    star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
-    return star.dim_time
+    return publish_dimension(new_store(spark), _staging(spark, folder), "dim_time")
 
 
 @job
 def dim_district(spark: SparkSession, folder: str) -> DataFrame:
     """District dimension, replaced whole on each build."""
-    star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
-    return star.dim_district
+    return publish_dimension(new_store(spark), _staging(spark, folder), "dim_district")
 
 
 @job
 def dim_battalion(spark: SparkSession, folder: str) -> DataFrame:
     """Battalion dimension, replaced whole on each build."""
-    star, _ = publish_dimensions(new_store(spark), _star(spark, folder).staging)
-    return star.dim_battalion
+    return publish_dimension(new_store(spark), _staging(spark, folder), "dim_battalion")
 
 
 @job
@@ -152,6 +161,7 @@ def refresh_fact(store: TableStore, raw: DataFrame) -> DataFrame:
     latest = latest_fact_date(existing)
     star, sizes = publish_dimensions(store, star_frames(raw).staging)
     delta = fact_incidents(incremental_date_filter(star.staging, "incident_date", latest), star.dim_time, star.dim_district, star.dim_battalion, sizes)
+    delta = delta.checkpoint()  # read twice: its keys, then its rows
     merged = delta if existing is None else merge_fact(existing, delta)
     store.publish("fct_fire_incidents", merged, validate=lambda df: enforce_key(df, FACT_KEY))
     return store.read("fct_fire_incidents")
@@ -249,13 +259,14 @@ def response_times_by_battalion_year(spark: SparkSession, folder: str) -> DataFr
 @job
 def rows_dropped_from_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows that never reach the fact, by reason."""
-    return reports.rows_dropped_from_fact(_star(spark, folder).staging)
+    return reports.rows_dropped_from_fact(_staging(spark, folder))
 
 
+# Each report with the order of its rows: column and whether it ascends.
 REPORTS = (
-    ("incidents_per_year", lambda s: reports.incidents_per_year(s.fact, s.dim_time)),
-    ("incidents_by_situation_year", lambda s: reports.incidents_by_situation_year(s.fact, s.dim_time)),
-    ("avg_units_per_battalion", lambda s: reports.avg_units_per_battalion(s.fact, s.dim_battalion)),
+    ("incidents_per_year", lambda s: reports.incidents_per_year(s.fact, s.dim_time), {"year": True}),
+    ("incidents_by_situation_year", lambda s: reports.incidents_by_situation_year(s.fact, s.dim_time), {"year": True, "total_incidents": False, "primary_situation": True}),
+    ("avg_units_per_battalion", lambda s: reports.avg_units_per_battalion(s.fact, s.dim_battalion), {"average_suppression_units": False, "battalion_name": True}),
 )
 
 
@@ -263,15 +274,14 @@ REPORTS = (
 def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three reports as ordered, headered single CSV files; return their row counts.
 
-    Reports are small aggregates, so each is coalesced to one partition, which
-    keeps the sorted order, and written as one file.
+    Reports are small aggregates, so each is gathered in one partition and sorted there.
     """
     store = new_store(spark, "reports")
     star = publish_star(new_store(spark), _raw(spark, folder))
     counts = []
-    for name, build in REPORTS:
+    for name, build, order in REPORTS:
         path = f"{store.root}/{name}"
-        build(star).coalesce(1).write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+        build(star).repartition(1).sortWithinPartitions(*order, ascending=list(order.values())).write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
         written = spark.read.option("header", "true").option("escape", '"').csv(path).count()
         counts.append((name, written))
     return spark.createDataFrame(counts, "report string, rows_written long")

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from kindling.operators.dimensional import sized_broadcast
 from kindling.operators.incremental import high_water_mark, last_row_per_key, upsert
-from kindling.operators.ordinal import ordinal_within_group
+from kindling.operators.prefix import last_positions
 from kindling.plans.incident_schema import LOAD_STAMP, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
 from kindling.plans.ingest import key_present
 from kindling.plans.warehouse import base_incidents, fact_rows_direct, staging_incidents
@@ -66,25 +66,24 @@ def run_log(flow_runs: DataFrame) -> DataFrame:
 def run_rows(cleansed: DataFrame, runs: DataFrame, run_count: int) -> DataFrame:
     """Each run's candidate rows: its file's rows, cut to the committed prefix for stopped runs.
 
-    The prefix is counted over all rows read, in line order.  Rows are ranked
-    only in files whose stopped run committed fewer rows than the file holds,
-    with positions computed across many tasks (a file may hold a large share
-    of all rows); every other file is taken whole without any ordering work.
+    The prefix is counted over all rows read, in line order: the line where it
+    ends is found from counts by block of lines, and a run takes the lines up to
+    there.  A stopped run that committed as many rows as its file holds takes all.
     """
-    runs = sized_broadcast(runs.withColumnRenamed("csv_file_path", "source_file"), run_count)
+    cut = runs.where(F.col("row_limit").isNotNull()).select("run_id", F.col("csv_file_path").alias("source_file"), "row_limit")
     sizes = cleansed.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))
-    cut = runs.join(sizes, "source_file").where(F.col("row_limit").isNotNull() & (F.col("row_limit") < F.col("file_rows")))
-    cut_runs = [r["run_id"] for r in cut.select("run_id").collect()]
-    whole_runs = runs.where(~F.col("run_id").isin(*cut_runs)) if cut_runs else runs
-    taken = cleansed.join(whole_runs.drop("row_limit"), "source_file")
-    if cut_runs:
-        cut_files = cut.select("source_file", "run_id", "started_at", "state", "row_limit")
-        # At most one row per run: bounded by the run log, which is already counted.
-        in_cut_files = cleansed.join(sized_broadcast(cut_files.select("source_file").distinct(), run_count), "source_file")
-        ranked = ordinal_within_group(in_cut_files, "source_file", ["source_line"], "__ordinal")
-        prefix = ranked.join(sized_broadcast(cut_files, run_count), "source_file").where(F.col("__ordinal") <= F.col("row_limit"))
-        taken = taken.unionByName(prefix.drop("__ordinal", "row_limit"))
-    return taken
+    inside = cut.join(sizes, "source_file").where(F.col("row_limit") < F.col("file_rows"))
+    # At most one row per run: bounded by the run log, which is already counted.
+    ends = {row["run_id"]: None for row in inside.collect()}
+    if ends:
+        limits = inside.where(F.col("run_id").isin(*ends)).drop("file_rows")
+        ends |= {row["run_id"]: row["last_position"] for row in last_positions(cleansed, limits, "source_file", "source_line", "run_id", "row_limit").collect()}
+    last_line = F.lit(None).cast("long")
+    for run_id, line in ends.items():
+        last_line = F.when(F.col("run_id") == run_id, F.lit(-1 if line is None else line)).otherwise(last_line)
+    own = runs.select("run_id", F.col("csv_file_path").alias("source_file"), "started_at", "state", last_line.alias("last_line"))
+    taken = cleansed.join(sized_broadcast(own, run_count), "source_file")
+    return taken.where(F.col("last_line").isNull() | (F.col("source_line") <= F.col("last_line"))).drop("last_line")
 
 
 def run_outcomes(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> tuple[list[RunOutcome], DataFrame]:

@@ -120,7 +120,8 @@ class Star:
 def star_frames(raw: DataFrame, materialize_dimensions: bool = False) -> Star:
     """The full star over a raw table.
 
-    Lazily by default.  With ``materialize_dimensions`` the three small
+    Lazily by default, with the fact's keys computed from its values: dimensions
+    of unknown size would shuffle the fact on a few frequent values.  With ``materialize_dimensions`` the three small
     dimensions are computed first, checkpointed to the shared checkpoint folder
     and counted, so every join of the fact to them is a broadcast of a known
     size and the fact itself is never shuffled for those joins.
@@ -132,19 +133,25 @@ def star_frames(raw: DataFrame, materialize_dimensions: bool = False) -> Star:
         work_dir(raw.sparkSession)
         t, d, b = t.checkpoint(), d.checkpoint(), b.checkpoint()
         sizes = (t.count(), d.count(), b.count())
-    return Star(fact_incidents(staging, t, d, b, sizes), t, d, b, staging, sizes)
+    fact = fact_incidents(staging, t, d, b, sizes) if materialize_dimensions else fact_rows_direct(staging)
+    return Star(fact, t, d, b, staging, sizes)
+
+
+DIMENSIONS = {"dim_time": (dim_time, "time_key"), "dim_district": (dim_district, "district_key"), "dim_battalion": (dim_battalion, "battalion_key")}
+
+
+def publish_dimension(store: TableStore, staging: DataFrame, name: str) -> DataFrame:
+    """Replace one dimension whole, keyed uniquely, and return it as read back."""
+    build, key = DIMENSIONS[name]
+    store.publish(name, build(staging), validate=lambda df: enforce_key(df, [key]))
+    return store.read(name)
 
 
 def publish_dimensions(store: TableStore, staging: DataFrame) -> tuple[Star, tuple[int, int, int]]:
     """Replace the three dimensions whole, each keyed uniquely; return them as read back with their sizes."""
-    dims = {}
-    sizes = []
-    for name, build, key in (("dim_time", dim_time, "time_key"), ("dim_district", dim_district, "district_key"), ("dim_battalion", dim_battalion, "battalion_key")):
-        store.publish(name, build(staging), validate=lambda df, key=key: enforce_key(df, [key]))
-        dims[name] = store.read(name)
-        sizes.append(dims[name].count())
-    star = Star(None, dims["dim_time"], dims["dim_district"], dims["dim_battalion"], staging, tuple(sizes))
-    return star, tuple(sizes)
+    dims = [publish_dimension(store, staging, name) for name in DIMENSIONS]
+    sizes = tuple(dim.count() for dim in dims)
+    return Star(None, *dims, staging, sizes), sizes
 
 
 def publish_star(store: TableStore, raw: DataFrame) -> Star:
@@ -172,10 +179,8 @@ def fact_delta(star_now: Star, latest_date) -> DataFrame:
     """Fact rows an incremental refresh rewrites: those dated on or after ``latest_date``.
 
     With no latest date (no fact, or an empty one) every row is in the delta.
-    The date predicate sits on the staging rows, below the dimension joins.
     """
-    staging = incremental_date_filter(star_now.staging, "incident_date", latest_date)
-    return fact_incidents(staging, star_now.dim_time, star_now.dim_district, star_now.dim_battalion)
+    return fact_rows_direct(incremental_date_filter(star_now.staging, "incident_date", latest_date))
 
 
 def merge_fact(existing: DataFrame, delta: DataFrame) -> DataFrame:

@@ -32,15 +32,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "kindling", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the library's settings; the web UI stays off."""
+def build_session(master: str = "local[*]", app_name: str = "kindling", shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings; the web UI stays off.  Spark decides on shuffle partitions unless told."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

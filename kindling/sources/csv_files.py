@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kindling.functions.text import clean_column_name
+from kindling.operators.cleanse import clean_names
 
 # Columns that record where a row came from; ordering by them gives file order.
 POSITION_COLUMNS = ("source_file", "source_block", "source_row")
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = False, keep_position: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False, keep_position: bool = True, columns: Sequence[str] = ()) -> DataFrame:
     """Read headered CSV files with every field as text; nothing is inferred.
 
     Fields may be quoted with ``"``, a doubled quote inside quotes is one quote.
@@ -21,11 +23,18 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False, keep_posit
     before any shuffle; ordering by them follows each file's row order, which
     is what last-row-wins deduplication needs.  Embedded line breaks
     need ``multiline=True``, which reads each file in one task.
+
+    All files have to carry the same columns in the same order; reading one that
+    doesn't is an error, and so are two headers that clean to one name.  Files
+    without a header line give no rows, with the given ``columns``.
     """
     header = (
         spark.read.option("header", "true").option("escape", '"').option("multiLine", str(multiline).lower())
         .csv(path).columns
     )
+    if not header:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in (*columns, *(POSITION_COLUMNS if keep_position else ()))]))
+    names = clean_names(header)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     df = (
         spark.read.schema(schema)
@@ -33,6 +42,7 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False, keep_posit
         .option("escape", '"')
         .option("multiLine", str(multiline).lower())
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", "false")
         .csv(path)
     )
     if keep_position:
@@ -44,4 +54,4 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = False, keep_posit
             F.col("_metadata.file_block_start").alias("source_block"),
             F.monotonically_increasing_id().alias("source_row"),
         )
-    return df.toDF(*[c if c in POSITION_COLUMNS else clean_column_name(c) for c in df.columns])
+    return df.toDF(*names, *df.columns[len(names):])

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from kindling.functions.text import READ_NULL_TOKENS
 
-# One field: a quoted run (doubled quotes allowed) or anything up to the next comma,
-# preceded by the start of the line or a separating comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (doubled quotes allowed) or anything up to
+# the next comma.  Possessive repeats keep long quoted fields off the stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_csv_line(line: Column | str) -> Column:
     """Array of the raw (still quoted) fields of a CSV line."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote_field(field: Column) -> Column:

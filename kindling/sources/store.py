@@ -75,7 +75,7 @@ class TableStore:
         created by this call, is then removed.  ``writer`` replaces the default
         Parquet write when a custom layout is needed.
         """
-        staging = f"{self.root}/{name}/_staging-{uuid.uuid4().hex}"
+        staging = f"{self.root}/{name}/staging-{uuid.uuid4().hex}"
         if writer is not None:
             writer(df, staging)
         else:

@@ -10,53 +10,39 @@ corpus, with no group of documents in one task.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindling.llm.common import column, saved
 
-CACHED_WORDS = 500_000
+# How byte-level BPE splits a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROWS_PER_TASK = 50_000
 
 
-class TextEncoder:
-    """Token ids of whole texts as little-endian 32-bit bytes, with a cache by word.
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer's JSON file, in the library that runs it fastest.
 
-    The tokenizer never joins characters across a single space between two
-    words, so a text's ids are those of its words, each with the space before
-    it.  A text with longer runs of white space is encoded as a whole.
+    Such files write bytes that can't be printed as the characters from 256 on.
+    Ids follow the order of the merges, so they serve as ranks.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.runs = re.compile(r"\s\s")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        if self.runs.search(text):
-            return self._ids([text])[0]
-        first, *words = text.split(" ")
-        try:
-            rest = b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            new = list(set(words).difference(self.words))
-            self.words.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-            rest = b"".join(map(self.words.__getitem__, words))
-        return self._ids([first])[0] + rest
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
+    special = {token["content"]: token["id"] for token in found["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in found["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("documents", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(documents: DataFrame, capacity: int, tokenizer: str | None = None, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -71,18 +57,16 @@ def token_pieces(documents: DataFrame, capacity: int, tokenizer: str | None = No
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = TextEncoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-        end = end_id.to_bytes(4, "little")
+        encoding = byte_level_encoding(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
-                total = len(ids) // 4
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                total = len(ids)
                 start = 0
                 for piece in range(-(-total // capacity)):
                     stop = start + ((total - start) % capacity or capacity)
-                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
                     start = stop
             order, *values = (pa.array(list(v), pa.int64()) for v in (zip(*rows, strict=True) if rows else [()] * 5))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(order), values[0].cast(pa.int32()), *values[1:]], ["id", "piece", "start", "length", "ids_crc32"])

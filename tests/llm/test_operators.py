@@ -2,18 +2,20 @@
 
 import collections
 import itertools
+import os
 import random
 import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kindling.llm.contamination import find_contamination
 from kindling.llm.language_model import score_documents
 from kindling.llm.lines import drop_common_lines
 from kindling.llm.near_duplicates import near_duplicates
-from kindling.llm.packing import TextEncoder, best_fit_decreasing, pack_documents
+from kindling.llm.packing import best_fit_decreasing, byte_level_encoding, pack_documents
 from kindling.llm.quality import judge_quality
 from kindling.llm.repeats import drop_repeated_passages
 from kindling.llm.shards import kd_tree_shards
@@ -146,10 +148,8 @@ def test_shards(documents, texts):
 
 
 def test_packing(documents, texts):
-    import os
-
     rows = pack_documents(documents, capacity=256).collect()
-    tokenizer = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     by_document, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for row in rows:
         by_document[row.doc_id].append(row)
@@ -167,6 +167,14 @@ def test_packing(documents, texts):
         assert end <= 256
 
 
+def test_token_ids_are_those_of_the_tokenizer_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    random_ = random.Random(1)
+    texts = ["".join(random_.choices("abé  \n\t'sñ1. 漢", k=random_.randint(0, 40))) for _ in range(3000)] + ["a <|endoftext|> b", "I'll we've", "x" * 3000]
+    ours = byte_level_encoding(path)
+    assert [ours.encode(text, allowed_special="all") for text in texts] == [one.ids for one in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_best_fit_decreasing_over_counts_packs_as_one_by_one():
     random_ = random.Random(3)
     for _ in range(50):

@@ -3,7 +3,8 @@
 The items form a BM25 inverted index, which is broadcast.  Every document is cut
 into overlapping passages, long enough that each item fits into one, and each
 passage is a query: block-max WAND returns all items above a score without
-scoring the others.  Matches are then verified word for word.
+scoring the others.  Matches are then verified word for word.  A passage that
+has no run of words in common with any item can't pass that, so it isn't searched.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ LETTERS = bytes(code + 32 if 65 <= code <= 90 else code if code >= 128 or chr(co
 
 
 def terms(text: bytes | None) -> list[bytes]:
-    """Words without ASCII punctuation, A-Z in lower case."""
-    return (text or b"").translate(LETTERS).split()
+    """Words in lower case, without ASCII punctuation."""
+    text = text or b""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").lower().encode()
+    return text.translate(LETTERS).split()
 
 
 def split_item(text: bytes) -> tuple[list[bytes], list[bytes]]:
@@ -74,7 +78,7 @@ class Cursor:
 class ItemIndex:
     """BM25 index of test items; scores are shares of the score that the item itself would get."""
 
-    def __init__(self, items: list[tuple[object, bytes]]):
+    def __init__(self, items: list[tuple[object, bytes]], shingle_words: int):
         self.ids = [item_id for item_id, _ in items]
         self.parts = [split_item(text or b"") for _, text in items]
         counts = [Counter(question + answer) for question, answer in self.parts]
@@ -93,6 +97,25 @@ class ItemIndex:
         self.numbers = {term: number for number, term in enumerate(found, 1)}
         self.postings = [None, *(Postings(*lists) for lists in found.values())]
         self.most = np.array([0.0, *(one.most for one in self.postings[1:])])
+        self.run = min([shingle_words, *(length for length in lengths if length)])
+        sequences = [np.array([self.numbers[term] for term in question + answer], np.uint64) for question, answer in self.parts]
+        self.runs = np.unique(np.concatenate([np.zeros(0, np.uint64), *(self._runs(numbers) for numbers in sequences)]))
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.runs >> np.uint64(44)] = True
+
+    def _runs(self, numbers: np.ndarray) -> np.ndarray:
+        """Hashes of all runs of words."""
+        count = max(len(numbers) - self.run + 1, 0)
+        total = np.zeros(count, np.uint64)
+        for place in range(self.run):
+            total = (total + numbers[place : place + count] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        return total
+
+    def shared_runs(self, numbers: np.ndarray) -> np.ndarray:
+        """Where a run of words starts that some item has too."""
+        runs = self._runs(numbers)
+        places = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
+        return places[np.isin(runs[places], self.runs)] if len(places) else places
 
     def search(self, numbers: list[int], least: float) -> list[tuple[int, float]]:
         """Block-max WAND: all items whose score for a set of terms is at least ``least``."""
@@ -143,7 +166,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
     item's runs of ``shingle_words`` words in that passage, at least
     ``min_overlap``), ``question_overlap`` and ``answer_overlap`` (shares of the
     words of either part in the passage, at least half each; the answer is the
-    last sentence).  Case and punctuation of ASCII don't count.  Items shorter
+    last sentence).  Case and ASCII punctuation don't count.  Items shorter
     than ``shingle_words`` words are compared as one run; items and documents
     without words match nothing.
 
@@ -158,7 +181,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_column: str =
     found = None
     for part in range(parts):
         own = tests if parts == 1 else tests.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex([tuple(row) for row in own.collect()]))
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex([tuple(row) for row in own.collect()], shingle_words))
         matches = source.mapInArrow(_matcher(index, tests.schema["item"].dataType, min_score, min_overlap, shingle_words), schema)
         found = matches if found is None else found.union(matches)
     best = found.groupBy("id", "item").agg(F.max(F.struct("overlap", "score", "question_overlap", "answer_overlap")).alias("best"))
@@ -178,15 +201,11 @@ def _matcher(index, item_type, min_score: float, min_overlap: float, shingle_wor
             rows = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = terms(text)
-                numbers = np.fromiter(map(tests.numbers.get, words, repeat(0)), np.int64, len(words))
-                sums = np.concatenate(([0.0], np.cumsum(tests.most[numbers])))
-                starts = np.arange(0, max(len(words) - step, 1), step)
-                ends = np.minimum(starts + 2 * step, len(words))
-                # A passage whose terms can't add up to the least score for any item needs no search.
-                for start, end in zip(starts, ends, strict=True) if sums[-1] >= min_score else ():
-                    if sums[end] - sums[start] < min_score:
-                        continue
-                    present = np.unique(numbers[start:end])
+                numbers = np.fromiter(map(tests.numbers.get, words, repeat(0)), np.uint64, len(words))
+                blocks = tests.shared_runs(numbers) // step
+                for passage in np.unique(np.concatenate((blocks, np.maximum(blocks - 1, 0)))).tolist() if len(blocks) else ():
+                    start, end = passage * step, (passage + 2) * step
+                    present = np.unique(numbers[start:end].astype(np.int64))
                     if tests.most[present].sum() < min_score:
                         continue
                     for item, score in tests.search([number for number in present.tolist() if number], min_score):

@@ -29,7 +29,7 @@ from kindling.operators.quality import (
     raise_on_failures,
     source_freshness as freshness,
 )
-from kindling.plans import corrections, feed_audit, replay, reports, warehouse
+from kindling.plans import corrections, feed_audit, history, replay, reports, warehouse
 from kindling.plans.incident_schema import FACT_COLUMNS, FACT_KEY, LOAD_STAMP, RAW_COLUMNS, RAW_KEY
 from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as latest_rows, load_export
 from kindling.plans.ingest import load_corrections
@@ -57,6 +57,8 @@ FRESHNESS_CLOCK = "2025-07-01 00:00:00"
 EXISTING_FACT_LOADED_BEFORE = "2025-03-01 00:00:00"
 # Load stamp given to correction files loaded by the corrections job.
 CORRECTIONS_CLOCK = "2025-07-01 00:00:00"
+# Load stamp given to changes that daily loads passed over.
+REPAIR_CLOCK = "2025-07-01 00:00:00"
 # The run of the run log that the daily refresh job performs.
 DAILY_RUN_ID = 1
 
@@ -256,6 +258,26 @@ def response_times_by_battalion_year(spark: SparkSession, folder: str) -> DataFr
     return reports.response_times_by_battalion_year(star.fact, star.dim_time, star.dim_battalion, star.sizes[0], star.sizes[2])
 
 
+@job
+def monthly_incident_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per year and month, for seasonal staffing reports."""
+    star = _star(spark, folder)
+    return reports.monthly_incident_trend(star.fact, star.dim_time, star.sizes[0])
+
+
+@job
+def fire_losses_by_cause_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated fire losses and casualties per year and ignition cause, for prevention planning."""
+    return reports.fire_losses_by_cause_year(warehouse.base_incidents(_raw(spark, folder)))
+
+
+@job
+def peak_open_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each battalion's busiest moment per year, by incidents open at once."""
+    star = _star(spark, folder)
+    return reports.peak_open_incidents(star.fact, star.dim_battalion, star.sizes[2])
+
+
 @job
 def rows_dropped_from_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows that never reach the fact, by reason."""
@@ -589,3 +611,23 @@ def apply_correction_files(spark: SparkSession, folder: str) -> DataFrame:
     merged, _ = load_corrections(_raw(spark, folder), read_table(spark, folder, "feed_lines"), CORRECTIONS_CLOCK)
     store.publish("incident_raw", merged, validate=lambda df: enforce_key(df, RAW_KEY))
     return store.read("incident_raw")
+
+
+@job
+def incident_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each incident exposure in the raw table and the feed, with its time span."""
+    return history.incident_history(_raw(spark, folder), cleanse(_feed(spark, folder)))
+
+
+@job
+def backfill_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the run log, load the changes its watermarks passed over, rebuild the star and check it; returns the fact."""
+    store = new_store(spark)
+    feed = cleanse(_feed(spark, folder))
+    replayed = replay.replay_raw(spark, _raw(spark, folder), feed, read_table(spark, folder, "flow_runs"))
+    store.publish("incident_raw", replayed, validate=lambda df: enforce_key(df, RAW_KEY))
+    repaired = history.repair_raw(store.read("incident_raw"), feed, REPAIR_CLOCK)
+    store.publish("incident_raw", repaired, validate=lambda df: enforce_key(df, RAW_KEY))
+    star = publish_star(store, store.read("incident_raw"))
+    raise_on_failures(star_checks(spark, star))
+    return star.fact.select(*FACT_COLUMNS)

@@ -7,7 +7,7 @@ with a map-side partial aggregate, and sorts the small result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindling.operators.dimensional import join_dimension
@@ -100,3 +100,55 @@ def response_times_by_battalion_year(fact: DataFrame, time_dim: DataFrame, batta
         F.max("__seconds").cast("long").alias("max_response_seconds"),
     )
     return stats.select(F.col("year").cast("int"), "battalion_name", "responses", "mean_response_seconds", "max_response_seconds").orderBy("year", "battalion_name")
+
+
+def monthly_incident_trend(fact: DataFrame, time_dim: DataFrame, rows: int | None = None) -> DataFrame:
+    """Fact rows per year and month, in that order; months without any are absent."""
+    with_month = join_dimension(fact, time_dim.select("time_key", "year", "month"), "incident_time_key", "time_key", rows)
+    counts = with_month.groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_incidents"))
+    return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "total_incidents").orderBy("year", "month")
+
+
+def fire_losses_by_cause_year(base: DataFrame) -> DataFrame:
+    """Estimated losses, injuries and deaths per year and ignition cause, over exposures with a date and a cause.
+
+    A missing amount adds nothing; where all are missing, the sum is null.
+    """
+
+    def people(fire: str, civilian: str):
+        both = F.col(fire).cast("long"), F.col(civilian).cast("long")
+        return F.sum(F.coalesce(both[0] + both[1], *both))
+
+    known = base.where(F.col("incident_date").isNotNull() & F.col("ignition_cause").isNotNull())
+    return known.groupBy(F.year("incident_date").alias("year"), "ignition_cause").agg(
+        F.count(F.lit(1)).alias("fires"),
+        F.sum("est_property_loss").cast("decimal(38,9)").alias("property_loss"),
+        F.sum("est_contents_loss").cast("decimal(38,9)").alias("contents_loss"),
+        people("fire_injuries", "civilian_injuries").alias("injuries"),
+        people("fire_fatalities", "civilian_fatalities").alias("fatalities"),
+    )
+
+
+def peak_open_incidents(fact: DataFrame, battalion_dim: DataFrame, battalion_rows: int | None = None) -> DataFrame:
+    """Each battalion's greatest number of incidents open at once per year, and when that was first reached.
+
+    An incident opens with the first alarm of its exposures and is open until
+    the last of them closes.  Openings and closings are added up per moment and
+    then summed day by day, so no task follows a battalion's whole history.
+    """
+    timed = fact.where(F.col("alarm_dttm").isNotNull() & F.col("close_dttm").isNotNull())
+    named = join_dimension(timed, battalion_dim, "battalion_key", "battalion_key", battalion_rows)
+    events = named.groupBy("battalion_name", "incident_number").agg(F.min("alarm_dttm").alias("opened"), F.max("close_dttm").alias("closed")).where("closed > opened")
+    opening = F.struct(F.col("opened").alias("moment"), F.lit(1).alias("opens"), F.lit(1).alias("change"))
+    closing = F.struct(F.col("closed").alias("moment"), F.lit(0).alias("opens"), F.lit(-1).alias("change"))
+    changes = events.select("battalion_name", F.inline(F.array(opening, closing)))
+    moments = changes.groupBy("battalion_name", "moment").agg(F.sum("opens").alias("opens"), F.sum("change").alias("change")).withColumn("day", F.to_date("moment"))
+
+    earlier_days = Window.partitionBy("battalion_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("battalion_name", "day").agg(F.sum("change").alias("change"))
+    days = days.select("battalion_name", "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("open_before"))
+    within_day = F.sum("change").over(Window.partitionBy("battalion_name", "day").orderBy("moment"))
+    counted = moments.withColumn("within_day", within_day).where("opens > 0").join(days, ["battalion_name", "day"])
+    highest = F.min(F.struct((-F.col("open_before") - F.col("within_day")).alias("fewest"), "moment"))
+    peaks = counted.groupBy("battalion_name", F.year("moment").alias("year")).agg(highest.alias("peak"))
+    return peaks.select("battalion_name", "year", (-F.col("peak.fewest")).alias("peak_open"), F.col("peak.moment").alias("peak_at"))

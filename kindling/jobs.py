@@ -35,15 +35,13 @@ from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as
 from kindling.plans.ingest import load_corrections
 from kindling.plans.ingest import quarantine_bad_keys as quarantine
 from kindling.plans.quality_suite import star_checks
+from kindling.plans.refresh import refresh_models, stored_rows
+from kindling.plans.refresh import refresh_warehouse as refresh
 from kindling.plans.warehouse import (
     Star,
     fact_delta,
-    fact_incidents,
-    incremental_date_filter,
     latest_fact_date,
-    merge_fact,
     publish_dimension,
-    publish_dimensions,
     publish_star,
     star_frames,
 )
@@ -153,27 +151,11 @@ def fact_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
     return fact_delta(star_frames(raw), latest)
 
 
-def refresh_fact(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Incremental refresh of the stored fact from ``raw``: rebuild dimensions, merge the delta, publish.
-
-    Rows dated before the fact's latest date keep their stored values, even
-    where raw has changed; an empty or missing fact is built in full.
-    """
-    existing = store.read("fct_fire_incidents")
-    latest = latest_fact_date(existing)
-    star, sizes = publish_dimensions(store, star_frames(raw).staging)
-    delta = fact_incidents(incremental_date_filter(star.staging, "incident_date", latest), star.dim_time, star.dim_district, star.dim_battalion, sizes)
-    delta = delta.checkpoint()  # read twice: its keys, then its rows
-    merged = delta if existing is None else merge_fact(existing, delta)
-    store.publish("fct_fire_incidents", merged, validate=lambda df: enforce_key(df, FACT_KEY))
-    return store.read("fct_fire_incidents")
-
-
 @job
 def refresh_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the existing fact from its latest incident date onward, older rows untouched."""
     store, raw = _existing_fact_store(spark, folder)
-    return refresh_fact(store, raw).select(*FACT_COLUMNS)
+    return refresh_models(store, raw).fact.select(*FACT_COLUMNS)
 
 
 @job
@@ -631,3 +613,29 @@ def backfill_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
     star = publish_star(store, store.read("incident_raw"))
     raise_on_failures(star_checks(spark, star))
     return star.fact.select(*FACT_COLUMNS)
+
+
+@job
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Perform every run of the run log on one lasting warehouse; report each run's outcome and the rows then stored.
+
+    Each run loads its export into the raw table that the run before left.  A
+    completed run that loaded rows refreshes dimensions and fact and checks them.
+    """
+    store = new_store(spark)
+    publish_star(store, _raw(spark, folder))
+    store.publish("incident_raw", _raw(spark, folder).select(*RAW_COLUMNS), validate=lambda df: enforce_key(df, RAW_KEY))
+    log = replay.run_log(read_table(spark, folder, "flow_runs"))
+    runs = log.orderBy("run_id").collect()
+    rows = replay.run_rows(cleanse(_feed(spark, folder)), log, len(runs)).drop("started_at", "state")
+    # Cleansed once and stored by run, so that each run reads its own rows only.
+    exports = store.publish("run_exports", rows, partition_by=["run_id"])
+    rows = spark.read.schema(rows.schema).parquet(exports)
+    report, stored = [], stored_rows(store)
+    for run in runs:
+        own = rows.where(F.col("run_id") == run["run_id"]).drop("run_id")
+        result = refresh(store, own, run["started_at"].isoformat(sep=" "), complete=run["state"] == replay.COMPLETED)
+        if result.rows_loaded:
+            stored = stored_rows(store)
+        report.append((run["run_id"], result.rows_loaded, result.outcome, *stored.values()))
+    return spark.createDataFrame(report, "run_id long, rows_loaded long, outcome string, raw_rows long, dim_time_rows long, dim_district_rows long, dim_battalion_rows long, fact_rows long")

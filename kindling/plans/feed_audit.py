@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindling.functions.text import sql_ident
@@ -12,13 +12,19 @@ from kindling.plans.incident_schema import CLEANSED_TYPES, FEED_COLUMNS, RAW_KEY
 from kindling.plans.ingest import key_present
 
 
+def _digest(columns: list[str] | tuple[str, ...]) -> Column:
+    """128 bits that tell rows apart by the given columns; hashes pass over nulls, so their places are hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)])
+
+
 def feed_duplicate_lines(feed: DataFrame) -> DataFrame:
     """Lines repeated verbatim within one file: ``(source_file, first_line, copies)``.
 
-    Grouping is on the file plus all 66 fields (nulls equal), with map-side
-    partial aggregation, so a line copied many times is collapsed before the shuffle.
+    Grouping is on the file and a digest of all 66 fields (nulls equal), so only
+    a few bytes per line are shuffled, and a line copied many times just once.
     """
-    groups = feed.groupBy("source_file", *FEED_COLUMNS).agg(
+    groups = feed.groupBy("source_file", _digest(FEED_COLUMNS).alias("digest")).agg(
         F.min("source_line").alias("first_line"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select("source_file", "first_line", "copies")
@@ -29,10 +35,11 @@ def feed_key_conflicts(cleansed: DataFrame) -> DataFrame:
 
     Counted in two levels: rows per (key, version) first, then versions per key,
     so a key with many copies is pre-aggregated before it reaches one task.
+    Versions are told apart by a digest of their columns.
     """
     others = [c for c in FEED_COLUMNS if c not in RAW_KEY]
     rows = cleansed.where(key_present())
-    per_version = rows.groupBy(*RAW_KEY, *others).agg(F.count(F.lit(1)).alias("n"))
+    per_version = rows.groupBy(*RAW_KEY, _digest(others).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_version.groupBy(*RAW_KEY).agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("versions")
     )

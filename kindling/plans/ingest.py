@@ -35,6 +35,7 @@ from kindling.plans.incident_schema import (
     WATERMARK_COLUMN,
     raw_type,
 )
+from kindling.sources.tables import write_and_read
 
 POSITION = ("source_file", "source_line")
 # Columns that record where a row came from: a stored feed has file and line, a
@@ -119,13 +120,12 @@ def load_export(raw: DataFrame | None, cleansed: DataFrame, stamp: str, order=PO
     """Load one export's cleansed rows into ``raw`` (``None`` for a first load).
 
     The watermark is the raw table's newest load stamp.  The batch is cleansed
-    and deduplicated once and checkpointed to the shared checkpoint folder, then
+    and deduplicated once and written to the shared work folder, then
     counted; a small batch has its keys broadcast so the raw table is merged
     without being shuffled.
     """
     watermark = high_water_mark(raw, LOAD_STAMP)
-    work_dir(cleansed.sparkSession)
-    batch = prepare_batch(cleansed, watermark, stamp, order).checkpoint()
+    batch = write_and_read(prepare_batch(cleansed, watermark, stamp, order), "batch")
     rows = batch.count()
     if raw is None:
         merged = batch

@@ -8,6 +8,7 @@ before the fact joins them), then writes the fact.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -148,9 +149,13 @@ def publish_dimension(store: TableStore, staging: DataFrame, name: str) -> DataF
 
 
 def publish_dimensions(store: TableStore, staging: DataFrame) -> tuple[Star, tuple[int, int, int]]:
-    """Replace the three dimensions whole, each keyed uniquely; return them as read back with their sizes."""
-    dims = [publish_dimension(store, staging, name) for name in DIMENSIONS]
-    sizes = tuple(dim.count() for dim in dims)
+    """Replace the three dimensions whole, each keyed uniquely; return them as read back with their sizes.
+
+    They don't depend on each other, so their jobs run side by side.
+    """
+    with ThreadPoolExecutor(len(DIMENSIONS)) as pool:
+        dims = list(pool.map(lambda name: publish_dimension(store, staging, name), DIMENSIONS))
+        sizes = tuple(pool.map(lambda dim: dim.count(), dims))
     return Star(None, *dims, staging, sizes), sizes
 
 

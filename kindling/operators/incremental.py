@@ -69,6 +69,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows:
     return kept.unionByName(batch.select(*target.columns))
 
 
+def key_group(key: str, first_characters: int = 5, groups: int = 1024) -> Column:
+    """A number below ``groups`` that follows from how a key begins, for partitioning a table by key.
+
+    A key never changes its group.  Keys that count upwards begin alike if they
+    are close in time, so a daily load touches few groups.
+    """
+    return F.pmod(F.crc32(F.substring(key, 1, first_characters).cast("binary")), F.lit(groups)).cast("int")
+
+
 def incremental_date_filter(df: DataFrame, column: str, latest: object | None) -> DataFrame:
     """Keep rows dated on or after the target's latest date; all rows when there is none."""
     if latest is None:

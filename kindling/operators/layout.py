@@ -20,8 +20,9 @@ def clustered_writer(partition_by: Sequence[str], sort_by: Sequence[str], partit
     sort_by = list(sort_by)
 
     def write(df: DataFrame, path: str) -> None:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+        # Without a number, adaptive execution sizes the tasks, so a small write leaves few files.
+        ranged = df.repartitionByRange(partitions, *sort_by) if partitions else df.repartitionByRange(*sort_by)
+        ordered = ranged.sortWithinPartitions(*partition_by, *sort_by)
         ordered.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
     return write

@@ -7,18 +7,21 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from kindling.operators.incremental import format_timestamp, incremental_date_filter, watermark_filter
+from kindling.operators.incremental import format_timestamp, incremental_date_filter, key_group, upsert, watermark_filter
+from kindling.operators.layout import clustered_writer
 from kindling.operators.quality import enforce_key
 from kindling.plans.incident_schema import FACT_KEY, FEED_COLUMNS, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
 from kindling.plans.ingest import POSITION, cleanse_feed, load_export, loadable_rows
 from kindling.plans.quality_suite import star_checks
-from kindling.plans.warehouse import Star, base_incidents, fact_incidents, latest_fact_date, merge_fact, publish_dimensions, staging_incidents
+from kindling.plans.warehouse import Star, base_incidents, fact_incidents, latest_fact_date, publish_dimensions, staging_incidents
 from kindling.sources.csv_files import POSITION_COLUMNS, scan_csv
 from kindling.sources.store import TableStore
 from kindling.sources.tables import write_and_read
 
 FACT = "fct_fire_incidents"
+GROUP = "key_group"
 MODELS = ("incident_raw", "dim_time", "dim_district", "dim_battalion", FACT)
 
 
@@ -31,19 +34,45 @@ class RefreshReport:
     failures: tuple[Row, ...] = ()
 
 
+def publish_by_key(store: TableStore, name: str, rows: DataFrame, key: tuple[str, ...]) -> None:
+    """Replace a stored table whole, partitioned by groups of its key for later merges."""
+
+    def validate(staged: DataFrame) -> None:
+        enforce_key(staged, key)
+
+    if rows.isEmpty():  # a partitioned table without rows has no files to read its columns from
+        store.publish(name, rows)
+    else:
+        store.publish(name, rows.withColumn(GROUP, key_group(key[0])), writer=clustered_writer([GROUP], [GROUP, *key]), validate=validate)
+
+
+def merge_by_key(store: TableStore, name: str, batch: DataFrame, key: tuple[str, ...], batch_rows: int) -> None:
+    """Upsert a batch into a stored table, rewriting only the groups of keys that the batch has rows in."""
+    stored = store.read(name)
+    if stored is None or GROUP not in stored.columns:
+        publish_by_key(store, name, batch if stored is None else upsert(stored, batch, key, batch_rows), key)
+    elif batch_rows:
+        batch = batch.withColumn(GROUP, key_group(key[0]))
+        touched = [row[GROUP] for row in batch.select(GROUP).distinct().collect()]
+        merged = upsert(stored.where(F.col(GROUP).isin(touched)), batch, key, batch_rows)
+        store.replace_partitions(name, merged.repartitionByRange(GROUP, *key), [GROUP], lambda staged: enforce_key(staged, key))
+
+
 def load_rows(store: TableStore, cleansed: DataFrame, stamp: str, order: tuple[str, ...] = POSITION, refuse_repeated_keys: bool = False) -> int:
     """Load an export's cleansed rows into the stored raw table; return how many passed the watermark, repeated keys included.
 
     Nothing is written where none passed.  With ``refuse_repeated_keys`` an
     export that holds a key twice is an error and leaves the table as it was.
     """
-    result = load_export(store.read("incident_raw"), cleansed, stamp, order)
+    store.finish_replacing("incident_raw", [GROUP])
+    stored = store.read("incident_raw")
+    result = load_export(None if stored is None else stored.drop(GROUP), cleansed, stamp, order)
     if not result.loaded:
         return 0
     passing = watermark_filter(loadable_rows(cleansed), WATERMARK_COLUMN, format_timestamp(result.watermark))
     if refuse_repeated_keys:
         enforce_key(passing, RAW_KEY)
-    store.publish("incident_raw", result.raw.select(*RAW_COLUMNS), validate=lambda df: enforce_key(df, RAW_KEY))
+    merge_by_key(store, "incident_raw", result.batch.select(*RAW_COLUMNS), RAW_KEY, result.rows_loaded)
     return passing.count()
 
 
@@ -54,14 +83,17 @@ def refresh_models(store: TableStore, raw: DataFrame, full: bool = False, look_b
     ``look_back_days`` moves the limit back; ``full`` builds the fact anew, as
     happens where it is missing or empty.
     """
+    store.finish_replacing(FACT, [GROUP])
     existing = None if full else store.read(FACT)
     latest = latest_fact_date(existing)
     star, sizes = publish_dimensions(store, staging_incidents(base_incidents(raw)))
     since = latest and latest - timedelta(days=look_back_days)
     fact = fact_incidents(incremental_date_filter(star.staging, "incident_date", since), star.dim_time, star.dim_district, star.dim_battalion, sizes)
-    if existing is not None:
-        fact = merge_fact(existing, write_and_read(fact, "fact-delta"))  # read twice: its keys, then its rows
-    store.publish(FACT, fact, validate=lambda df: enforce_key(df, FACT_KEY))
+    if existing is None:
+        publish_by_key(store, FACT, fact, FACT_KEY)
+    else:
+        delta = write_and_read(fact, "fact-delta")  # read several times: its keys, then its rows
+        merge_by_key(store, FACT, delta, FACT_KEY, delta.count())
     star.fact = store.read(FACT)
     return star
 

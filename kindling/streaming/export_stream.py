@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kindling.operators.quality import enforce_key
-from kindling.plans.incident_schema import FEED_COLUMNS, RAW_COLUMNS, RAW_KEY
-from kindling.plans.ingest import cleanse_feed, load_export
+from kindling.plans.incident_schema import FEED_COLUMNS
+from kindling.plans.ingest import cleanse_feed
+from kindling.plans.refresh import load_rows
 from kindling.sources.csv_files import POSITION_COLUMNS
 from kindling.sources.store import TableStore
 
@@ -60,9 +60,7 @@ def start_export_ingest(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Row ids are taken on the micro-batch before any shuffle, so they follow file order.
         rows = batch.withColumn("source_row", F.monotonically_increasing_id())
-        result = load_export(store.read("incident_raw"), cleanse_feed(rows), clock(), order=POSITION_COLUMNS)
-        if result.loaded:
-            store.publish("incident_raw", result.raw.select(*RAW_COLUMNS), validate=lambda df: enforce_key(df, RAW_KEY))
+        load_rows(store, cleanse_feed(rows), clock(), order=POSITION_COLUMNS)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

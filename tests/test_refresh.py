@@ -2,7 +2,7 @@
 
 import pytest
 
-from kindling.plans.refresh import refresh_from_csv, stored_rows
+from kindling.plans.refresh import merge_by_key, refresh_from_csv, stored_rows
 from kindling.sources.store import TableStore, WriteRefused
 
 HEADER = "Incident Number,Exposure Number,Incident Date,Battalion,Supervisor District,Suppression Units,data_as_of\n"
@@ -42,3 +42,39 @@ def test_day_after_day(spark, tmp_path):
     assert refresh("day2.csv", DAY_2, "2024-01-06 00:00:00", force=True, look_back_days=3) == ("passed", 0, (4, 3, 2, 2, 3), [])
     assert units() == {"1": 9, "2": 3, "4": 5}
     assert refresh("day2.csv", DAY_2, "2024-01-06 00:00:00", force=True, full=True)[0] == "passed"
+
+
+def _merged(spark, store, *rows):
+    batch = spark.createDataFrame(rows, "k string, part int, v string")
+    merge_by_key(store, "t", batch, ("k", "part"), len(rows))
+    return sorted((row.k, row.part, row.v) for row in store.read("t").collect())
+
+
+def _files(folder):
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def test_a_small_load_leaves_the_files_of_other_groups_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    _merged(spark, store, ("230000001", 0, "a"), ("240000001", 0, "b"), ("240000001", 1, "c"))
+    before = _files(tmp_path)
+    assert _merged(spark, store, ("240000001", 1, "new"), ("240000002", 0, "d")) == [("230000001", 0, "a"), ("240000001", 0, "b"), ("240000001", 1, "new"), ("240000002", 0, "d")]
+    after = _files(tmp_path)
+    same = {name for name in before if after.get(name) == before[name]}
+    assert len(same) == 1
+    assert len({name.rpartition("/")[0] for name in after}) == 2
+
+    with pytest.raises(WriteRefused):
+        _merged(spark, store, ("230000009", 0, "x"), ("230000009", 0, "y"))
+    assert _files(tmp_path) == after
+
+
+def test_a_replacement_that_was_cut_short_is_completed(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    _merged(spark, store, ("230000001", 0, "a"), ("240000001", 0, "b"))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "finish_replacing", lambda name, partition_by: 1 / 0 if list(tmp_path.glob("t/*-pending")) else None)
+        with pytest.raises(ZeroDivisionError):
+            _merged(spark, store, ("240000001", 0, "new"))
+    assert store.read("t").where("v = 'new'").isEmpty()
+    assert _merged(spark, store, ("230000002", 0, "c")) == [("230000001", 0, "a"), ("230000002", 0, "c"), ("240000001", 0, "new")]

@@ -115,7 +115,10 @@ class ItemIndex:
         """Where a run of words starts that some item has too."""
         runs = self._runs(numbers)
         places = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
-        return places[np.isin(runs[places], self.runs)] if len(places) else places
+        if not len(places):
+            return places
+        found = np.minimum(np.searchsorted(self.runs, runs[places]), len(self.runs) - 1)
+        return places[self.runs[found] == runs[places]]
 
     def search(self, numbers: list[int], least: float) -> list[tuple[int, float]]:
         """Block-max WAND: all items whose score for a set of terms is at least ``least``."""

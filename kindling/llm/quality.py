@@ -2,8 +2,8 @@
 
 Base rules look at a text alone: too few words, or too many words in repeated
 phrases.  The divergence rule compares a text with its language: the shares of
-its character classes and of the language's common words should be close to
-those of all texts in that language.
+its character classes, and of the language's common words among all words,
+should be close to those of all texts in that language.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from kindling.llm.common import column, saved
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 PHRASE = 8
 MAX_CHAR_DIVERGENCE = 0.35
-MAX_WORD_DIVERGENCE = 0.6
+MAX_WORD_DIVERGENCE = 0.2
+# A text of n words differs from its language by chance alone; the square of the limit grows by this over n.
+WORD_CHANCE = 4
 
 # Frequent short words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -40,7 +42,8 @@ def text_measures(documents: DataFrame) -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words in phrases of eight words found more than once),
-    ``chars`` (counts by character class) and ``commons`` (counts by common word).
+    ``chars`` (counts by character class) and ``commons`` (counts by common word,
+    and last of all other words).
     """
     kept = [column(name) for name in documents.columns if name != "text"]
     common = ", ".join(f"'{word}'" for word in COMMON_WORDS)
@@ -77,7 +80,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.expr(covered).alias("n_repeat_words"),
         F.expr("transform(concat(classes, array(greatest(word_chars - aggregate(classes, 0L, (a, b) -> a + coalesce(b, 0)), 0))), n -> cast(coalesce(n, 0) as double))").alias("chars"),
-        F.expr(f"transform(sequence(1, {words}), k -> cast(size(found) - size(array_remove(found, k)) as double))").alias("commons"),
+        F.expr(f"transform(concat(transform(sequence(1, {words}), k -> size(found) - size(array_remove(found, k))), array(n_words - size(found))), n -> cast(n as double))").alias("commons"),
     )
 
 
@@ -94,8 +97,10 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     words, or with more than ``max_repeated`` percent of them in phrases of
     eight words that the text repeats.  Others are compared with the mean shares
     of all texts of their language that pass the base rules.  The comparison by
-    common words needs ``min_judged_words`` common words; a text with fewer
-    isn't judged by them, as its shares say little.
+    common words needs ``min_judged_words`` words of any kind; a shorter text
+    isn't judged by them, as its shares say little.  From there on, the limit
+    ``max_word_divergence`` is that of a long text, and shorter ones may differ
+    more.
 
     Returns the id, the measures of ``text_measures`` that are single numbers,
     ``char_divergence``, ``word_divergence`` (null where not judged),
@@ -105,16 +110,17 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     own = documents.select(column(id_column).alias("id"), column(text_column).alias("text"), column(lang_column).alias("lang"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measures = saved(text_measures(own).withColumn("base_failed", failed), "text-measures")
-    shares = measures.select("*", _shares("chars").alias("char_shares"), _shares("commons").alias("word_shares"), F.expr("aggregate(commons, 0D, (a, b) -> a + b)").alias("n_common"))
+    shares = measures.select("*", _shares("chars").alias("char_shares"), _shares("commons").alias("word_shares"))
     usable = shares.where(~F.col("base_failed"))
-    means = [F.array(*[F.coalesce(F.avg(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)]).alias(f"usual_{name}") for name, size in (("char_shares", len(CHAR_CLASSES) + 2), ("word_shares", len(COMMON_WORDS)))]
+    means = [F.array(*[F.coalesce(F.avg(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(size)]).alias(f"usual_{name}") for name, size in (("char_shares", len(CHAR_CLASSES) + 2), ("word_shares", len(COMMON_WORDS) + 1))]
     usual = usable.groupBy(F.col("lang").alias("usual_lang")).agg(*means)
     compared = shares.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left").select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         _divergence("char_shares", "usual_char_shares").alias("char_divergence"),
-        F.when(F.col("n_common") >= min_judged_words, _divergence("word_shares", "usual_word_shares")).alias("word_divergence"),
+        F.when(F.col("n_words") >= min_judged_words, _divergence("word_shares", "usual_word_shares")).alias("word_divergence"),
     )
-    far = (F.coalesce("char_divergence", F.lit(0.0)) > max_char_divergence) | (F.coalesce("word_divergence", F.lit(0.0)) > max_word_divergence)
+    word_limit = F.sqrt(max_word_divergence**2 + WORD_CHANCE / F.greatest("n_words", F.lit(1)))
+    far = (F.coalesce("char_divergence", F.lit(0.0)) > max_char_divergence) | (F.coalesce("word_divergence", F.lit(0.0)) > word_limit)
     return compared.withColumn("kept", ~F.col("base_failed") & ~far).withColumnRenamed("id", id_column)
 
 

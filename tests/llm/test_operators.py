@@ -136,6 +136,19 @@ def test_quality(documents, texts):
         assert not (got[i].base_failed and got[i].kept)
 
 
+def test_quality_rejects_texts_without_common_words(spark):
+    random_ = random.Random(4)
+    others = [f"word{i}" for i in range(500)]
+    common = ["the", "of", "and", "to", "in", "a", "is"]
+    prose = [" ".join(random_.choice(common if random_.random() < 0.3 else others) for _ in range(200)) for _ in range(40)]
+    # Made up for the test: long texts without any common word, and one too short to be judged by them.
+    junk = [" ".join(random_.choices(others, k=n)) for n in (100, 400, 30)]
+    rows = spark.createDataFrame([(i, text, "en") for i, text in enumerate(prose + junk)], "doc_id long, text string, lang string")
+    got = {row.doc_id: row for row in judge_quality(rows).collect()}
+    assert {i for i, row in got.items() if not row.kept} == {40, 41}
+    assert got[42].word_divergence is None
+
+
 def test_shards(documents, texts):
     rows = kd_tree_shards(documents, shards=5, size=F.coalesce(F.octet_length("text"), F.lit(0)) + 1).collect()
     sizes = collections.Counter()

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,13 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kindling.llm.common import column, saved
 
 # How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = 100_000  # tiktoken fails on about a million white-space characters in a row
 ROWS_PER_TASK = 50_000
 
 
@@ -45,6 +48,24 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids.
+
+    Texts with very long runs of white space go to the slower library, which
+    gives the same ids and has no limit on such runs.
+    """
+    encoding, unlimited = byte_level_encoding(path), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal unlimited
+        if len(text) < LONG_BLANK or all(run.end() - run.start() < LONG_BLANK for run in re.finditer(r"\s+", text)):
+            return encoding.encode(text, allowed_special="all")
+        unlimited = unlimited or Tokenizer.from_file(path)
+        return unlimited.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(documents: DataFrame, capacity: int, tokenizer: str | None = None, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise texts, end each with ``end_id`` and cut those longer than ``capacity``.
 
@@ -57,11 +78,11 @@ def token_pieces(documents: DataFrame, capacity: int, tokenizer: str | None = No
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encode = text_encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 total = len(ids)
                 start = 0
                 for piece in range(-(-total // capacity)):

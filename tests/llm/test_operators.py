@@ -188,6 +188,16 @@ def test_token_ids_are_those_of_the_tokenizer_library():
     assert [ours.encode(text, allowed_special="all") for text in texts] == [one.ids for one in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_packing_of_very_long_white_space(spark):
+    # Made up for the test: runs of two million blanks or line ends, within and at the end of a text.
+    texts = ["a" + " " * 2_000_000 + "b", "a" + "\n" * 2_000_000]
+    ids = [one.ids for one in Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)]
+    lengths = collections.Counter()
+    for row in pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        lengths[row.doc_id] += row.length
+    assert lengths == {i: len(one) + 1 for i, one in enumerate(ids)}
+
+
 def test_best_fit_decreasing_over_counts_packs_as_one_by_one():
     random_ = random.Random(3)
     for _ in range(50):

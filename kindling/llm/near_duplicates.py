@@ -8,7 +8,8 @@
    to its smallest one only, so a band held by a third of all documents gives as
    many links as it has members.
 4. Within a family, counting equal bits of the signatures, corrected for chance
-   collisions, rules out most pairs; what is left is compared on full sets.
+   collisions, rules out most pairs; what is left is compared on full sets, and
+   so are all pairs with a small set, for which that count says too little.
    Pairs that are already connected are skipped.  A large family is dealt out in
    blocks, and each pair of blocks is one task.
 """
@@ -28,6 +29,7 @@ from kindling.llm.components import connected_components
 
 MINIMA = 256
 MISSED = 1e-6
+SMALL_SET = 64
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 1_000
 LANES = np.uint64(0x5555555555555555)
@@ -140,7 +142,8 @@ def _linked(sets: list[np.ndarray], bits: np.ndarray, sides: np.ndarray | None,
         others = np.flatnonzero(open_) + one + 1
         others = others[100 * np.minimum(lengths[others], lengths[one]) >= percent * np.maximum(lengths[others], lengths[one])]
         if len(others):
-            others = others[estimated_similarity(bits[one], bits[others]) >= likely]
+            small = np.minimum(lengths[others], lengths[one]) <= SMALL_SET
+            others = others[small | (estimated_similarity(bits[one], bits[others]) >= likely)]
         if not len(others):
             continue
         own = codes[starts[one] : starts[one + 1]]

@@ -116,6 +116,14 @@ def test_near_duplicates(documents, texts, size, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in near_duplicates(documents, shingle_words=size, percent=percent).collect()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_of_few_words(spark):
+    # Five shingles against four of them: pairs at the threshold whose signatures happen to differ a lot.
+    pairs = [[f"w{i}x{place}" for place in range(9)] for i in (398, 1187, 1455, 2574)]
+    rows = [(2 * i + cut, " ".join(words[: 9 - cut])) for i, words in enumerate(pairs) for cut in (0, 1)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=5, percent=80).collect()
+    assert {row.doc_id: row.component_id for row in got} == {i: i - i % 2 for i in range(8)}
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")

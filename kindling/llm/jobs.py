@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kindling.llm.contamination import find_contamination
 from kindling.llm.language_model import score_documents
+from kindling.llm.licenses import find_licenses
 from kindling.llm.lines import drop_common_lines
 from kindling.llm.near_duplicates import near_duplicates
 from kindling.llm.packing import pack_documents
@@ -88,3 +89,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licenses, found by phrases that name them and by their notices."""
+    return find_licenses(read_table(spark, folder, "documents"))

@@ -116,9 +116,13 @@ def refresh_warehouse(store: TableStore, cleansed: DataFrame, stamp: str, order:
     return RefreshReport("failed" if failures else "passed", loaded, failures)
 
 
-def refresh_from_csv(spark: SparkSession, path: str, store: TableStore, stamp: str, **options) -> RefreshReport:
-    """``refresh_warehouse`` with an export file; one without data lines, or without any, loads nothing."""
-    rows = cleanse_feed(scan_csv(spark, path, columns=FEED_COLUMNS))
+def refresh_from_csv(spark: SparkSession, path: str, store: TableStore, stamp: str, multiline: bool = True, **options) -> RefreshReport:
+    """``refresh_warehouse`` with an export file; one without data lines, or without any, loads nothing.
+
+    Turn ``multiline`` off for exports that are known to have no line breaks in
+    fields; they are then read once less.
+    """
+    rows = cleanse_feed(scan_csv(spark, path, multiline, columns=FEED_COLUMNS))
     return refresh_warehouse(store, rows, stamp, POSITION_COLUMNS, **options)
 
 

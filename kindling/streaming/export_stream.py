@@ -15,14 +15,13 @@ import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kindling.plans.incident_schema import FEED_COLUMNS
 from kindling.plans.ingest import cleanse_feed
 from kindling.plans.refresh import load_rows
-from kindling.sources.csv_files import POSITION_COLUMNS
+from kindling.sources.csv_files import POSITION_COLUMNS, ColumnOrderError, records_to_rows
+from kindling.sources.csv_records import csv_records, with_block
 from kindling.sources.store import TableStore
 
 
@@ -41,25 +40,18 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Start a stream that upserts every new export file in ``export_dir`` into ``store``'s raw table.
 
-    ``columns`` are the cleaned export column names in file order; ``clock``
-    gives each micro-batch its load stamp as ``'yyyy-MM-dd HH:mm:ss'`` text.
+    ``columns`` are the cleaned export column names in file order; a file with
+    others, or in another order, stops the stream before any of its rows is
+    loaded.  ``clock`` gives each micro-batch its load stamp as
+    ``'yyyy-MM-dd HH:mm:ss'`` text.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    files = (
-        spark.readStream.schema(schema)
-        .option("header", "true")
-        .option("escape", '"')
-        .csv(export_dir)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("source_block"),
-        )
-    )
+    files = with_block(spark.readStream.option("lineSep", "\n").text(export_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Row ids are taken on the micro-batch before any shuffle, so they follow file order.
-        rows = batch.withColumn("source_row", F.monotonically_increasing_id())
+        rows = records_to_rows(csv_records(batch), columns)
+        found = [name for name in rows.columns if name not in POSITION_COLUMNS]
+        if found != list(columns):
+            raise ColumnOrderError(f"expected columns {list(columns)}, found {found}")
         load_rows(store, cleanse_feed(rows), clock(), order=POSITION_COLUMNS)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

@@ -44,6 +44,15 @@ def test_day_after_day(spark, tmp_path):
     assert refresh("day2.csv", DAY_2, "2024-01-06 00:00:00", force=True, full=True)[0] == "passed"
 
 
+def test_a_field_with_a_line_break_keeps_its_row_whole(spark, tmp_path):
+    text = 'Incident Number,Exposure Number,Address,Incident Date,Battalion,data_as_of\n1,0,"1 Main St\nRear",2024/01/01,B01,2024/01/01 10:00:00 AM\n'
+    (tmp_path / "day.csv").write_text(text)
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    assert refresh_from_csv(spark, str(tmp_path / "day.csv"), store, "2024-01-03 00:00:00").rows_loaded == 1
+    row = store.read("incident_raw").first()
+    assert (row.address, str(row.incidentdate), row.battalion) == ("1 Main St\nRear", "2024-01-01", "B01")
+
+
 def _merged(spark, store, *rows):
     batch = spark.createDataFrame(rows, "k string, part int, v string")
     merge_by_key(store, "t", batch, ("k", "part"), len(rows))

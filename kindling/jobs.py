@@ -29,7 +29,7 @@ from kindling.operators.quality import (
     raise_on_failures,
     source_freshness as freshness,
 )
-from kindling.plans import corrections, feed_audit, history, replay, reports, warehouse
+from kindling.plans import corrections, feed_audit, history, replay, reports, timeline, warehouse
 from kindling.plans.incident_schema import FACT_COLUMNS, FACT_KEY, LOAD_STAMP, RAW_COLUMNS, RAW_KEY
 from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as latest_rows, load_export
 from kindling.plans.ingest import load_corrections
@@ -586,6 +586,22 @@ def replay_with_incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_fact(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))
 
 
+def _timeline(spark: SparkSession, folder: str) -> timeline.Timeline:
+    return timeline.replay_timeline(spark, _raw(spark, folder), cleanse(_feed(spark, folder)), read_table(spark, folder, "flow_runs"))
+
+
+@job
+def replay_quality_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The data checks that failed after each refresh of the run log, with their failures."""
+    return timeline.quality_by_run(_timeline(spark, folder))
+
+
+@job
+def report_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of the three reports that each refresh of the run log changed."""
+    return timeline.report_changes(_timeline(spark, folder))
+
+
 @job
 def apply_correction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every loadable correction file into the raw table and publish it; returns the raw table."""

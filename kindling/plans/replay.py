@@ -133,7 +133,7 @@ def outcome_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame:
     )
 
 
-def _passing_rows(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
+def passing_rows(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
     """Candidate rows each run actually loaded: after its watermark, in a run that loaded."""
     runs = sized_broadcast(outcome_frame(spark, outcomes).where("loaded"), len(outcomes))
     return candidates.drop("started_at", "state").join(runs, "run_id").where(
@@ -151,7 +151,7 @@ def _stamped(rows: DataFrame) -> DataFrame:
 
 def loaded_versions(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
     """Per key and run, the row that run wrote (its last passing row), stamped with the run's clock."""
-    per_run = last_row_per_key(_passing_rows(spark, outcomes, candidates), [*RAW_KEY, "run_id"], ["source_line"])
+    per_run = last_row_per_key(passing_rows(spark, outcomes, candidates), [*RAW_KEY, "run_id"], ["source_line"])
     return _stamped(per_run)
 
 
@@ -162,7 +162,7 @@ def replay_raw(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_ru
     latest run that loaded it, found with one aggregation over (run, line).
     """
     outcomes, candidates = run_outcomes(spark, raw, cleansed, flow_runs)
-    latest = last_row_per_key(_passing_rows(spark, outcomes, candidates), RAW_KEY, ["run_id", "source_line"])
+    latest = last_row_per_key(passing_rows(spark, outcomes, candidates), RAW_KEY, ["run_id", "source_line"])
     return upsert(raw.select(*RAW_COLUMNS), _stamped(latest).select(*RAW_COLUMNS), RAW_KEY)
 
 

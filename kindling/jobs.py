@@ -35,8 +35,7 @@ from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as
 from kindling.plans.ingest import load_corrections
 from kindling.plans.ingest import quarantine_bad_keys as quarantine
 from kindling.plans.quality_suite import star_checks
-from kindling.plans.refresh import refresh_models, stored_rows
-from kindling.plans.refresh import refresh_warehouse as refresh
+from kindling.plans.refresh import refresh_models
 from kindling.plans.warehouse import (
     Star,
     fact_delta,
@@ -632,26 +631,10 @@ def backfill_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Perform every run of the run log on one lasting warehouse; report each run's outcome and the rows then stored.
+def warehouse_after_each_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's outcome and the rows that a warehouse refreshed by all runs of the run log holds after it.
 
-    Each run loads its export into the raw table that the run before left.  A
-    completed run that loaded rows refreshes dimensions and fact and checks them.
+    The same figures as :func:`kindling.plans.refresh.refresh_warehouse` gives run
+    by run, without writing the tables anew for every run.
     """
-    store = new_store(spark)
-    publish_star(store, _raw(spark, folder))
-    store.publish("incident_raw", _raw(spark, folder).select(*RAW_COLUMNS), validate=lambda df: enforce_key(df, RAW_KEY))
-    log = replay.run_log(read_table(spark, folder, "flow_runs"))
-    runs = log.orderBy("run_id").collect()
-    rows = replay.run_rows(cleanse(_feed(spark, folder)), log, len(runs)).drop("started_at", "state")
-    # Cleansed once and stored by run, so that each run reads its own rows only.
-    exports = store.publish("run_exports", rows, partition_by=["run_id"])
-    rows = spark.read.schema(rows.schema).parquet(exports)
-    report, stored = [], stored_rows(store)
-    for run in runs:
-        own = rows.where(F.col("run_id") == run["run_id"]).drop("run_id")
-        result = refresh(store, own, run["started_at"].isoformat(sep=" "), complete=run["state"] == replay.COMPLETED)
-        if result.rows_loaded:
-            stored = stored_rows(store)
-        report.append((run["run_id"], result.rows_loaded, result.outcome, *stored.values()))
-    return spark.createDataFrame(report, "run_id long, rows_loaded long, outcome string, raw_rows long, dim_time_rows long, dim_district_rows long, dim_battalion_rows long, fact_rows long")
+    return timeline.run_report(_timeline(spark, folder))

@@ -23,22 +23,24 @@ def watermark_filter(df: DataFrame, column: str, watermark: str | None) -> DataF
     return df.where(F.col(column).isNotNull() & (F.col(column) > bound))
 
 
-def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str | None = None) -> DataFrame:
     """One row per key: the row that comes last in ``order`` (later wins).
 
     Expressed as ``max(struct(order..., payload...))`` per key.  The aggregate
     runs partially on the map side, so a key repeated millions of times is
     reduced inside each input partition before the shuffle and no single task
     ever holds all copies of a hot key.  Remaining ties on ``order`` are broken
-    by the payload itself, which keeps the result deterministic.
+    by the payload itself, which keeps the result deterministic.  ``count`` names
+    a column for the number of rows that the key had.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     order_names = [f"__order{i}" for i in range(len(order_cols))]
     payload = [c for c in df.columns if c not in keys]
     packed = F.struct(*[c.alias(n) for c, n in zip(order_cols, order_names)], *[F.col(c) for c in payload])
-    latest = df.groupBy(*keys).agg(F.max(packed).alias("__latest"))
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in payload]).select(*df.columns)
+    counts = [F.count(F.lit(1)).alias(count)] if count else []
+    latest = df.groupBy(*keys).agg(F.max(packed).alias("__latest"), *counts)
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in payload], *([count] if count else [])).select(*df.columns, *([count] if count else []))
 
 
 def stamp_load_time(df: DataFrame, column: str, stamp: str) -> DataFrame:

@@ -108,11 +108,14 @@ class LoadResult:
         return self.rows_loaded > 0
 
 
-def prepare_batch(cleansed: DataFrame, watermark, stamp: str, order=POSITION) -> DataFrame:
-    """Rows to upsert: complete keys after the watermark, last row per key, conformed and stamped."""
+def prepare_batch(cleansed: DataFrame, watermark, stamp: str, order=POSITION, count: str | None = None) -> DataFrame:
+    """Rows to upsert: complete keys after the watermark, last row per key, conformed and stamped.
+
+    ``count`` names a column for the number of rows that each key had.
+    """
     passing = watermark_filter(loadable_rows(cleansed), WATERMARK_COLUMN, format_timestamp(watermark))
-    latest = last_row_per_key(passing, RAW_KEY, order)
-    conformed = conform_columns(latest, [c for c in RAW_COLUMNS if c != LOAD_STAMP], {c: raw_type(c) for c in RAW_COLUMNS})
+    latest = last_row_per_key(passing, RAW_KEY, order, count)
+    conformed = conform_columns(latest, [c for c in RAW_COLUMNS if c != LOAD_STAMP], {c: raw_type(c) for c in RAW_COLUMNS}, keep=[count] if count else [])
     return stamp_load_time(conformed, LOAD_STAMP, stamp)
 
 

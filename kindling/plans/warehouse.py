@@ -148,15 +148,16 @@ def publish_dimension(store: TableStore, staging: DataFrame, name: str) -> DataF
     return store.read(name)
 
 
-def publish_dimensions(store: TableStore, staging: DataFrame) -> tuple[Star, tuple[int, int, int]]:
+def publish_dimensions(store: TableStore, values: dict[str, DataFrame]) -> tuple[Star, tuple[int, int, int]]:
     """Replace the three dimensions whole, each keyed uniquely; return them as read back with their sizes.
 
-    They don't depend on each other, so their jobs run side by side.
+    ``values`` has the rows that each dimension takes its values from.  They don't
+    depend on each other, so their jobs run side by side.
     """
     with ThreadPoolExecutor(len(DIMENSIONS)) as pool:
-        dims = list(pool.map(lambda name: publish_dimension(store, staging, name), DIMENSIONS))
+        dims = list(pool.map(lambda name: publish_dimension(store, values[name], name), DIMENSIONS))
         sizes = tuple(pool.map(lambda dim: dim.count(), dims))
-    return Star(None, *dims, staging, sizes), sizes
+    return Star(None, *dims, None, sizes), sizes
 
 
 def publish_star(store: TableStore, raw: DataFrame) -> Star:
@@ -166,7 +167,8 @@ def publish_star(store: TableStore, raw: DataFrame) -> Star:
     (incident_number, exposure_number) is complete and unique.
     """
     staging = staging_incidents(base_incidents(raw))
-    star, sizes = publish_dimensions(store, staging)
+    star, sizes = publish_dimensions(store, dict.fromkeys(DIMENSIONS, staging))
+    star.staging = staging
     fact = fact_incidents(staging, star.dim_time, star.dim_district, star.dim_battalion, sizes)
     store.publish("fct_fire_incidents", fact, validate=lambda df: enforce_key(df, FACT_KEY))
     star.fact = store.read("fct_fire_incidents")

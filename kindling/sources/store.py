@@ -98,38 +98,13 @@ class TableStore:
             raise RuntimeError(f"could not publish {staging} as {target}")
         return target
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], validate: Callable[[DataFrame], None] | None = None) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Rewrite those partitions of the current version that ``df`` has rows in; the others keep their files.
 
-        ``df`` holds all rows that these partitions are to have, and may read
-        the table itself: it is staged and validated first, so a refused write
-        changes nothing.  The partitions then change one after another.  If that
-        is cut short, ``finish_replacing`` completes it from the staged rows.
+        ``df`` holds all rows that these partitions are to have, and may read the
+        table itself: Spark puts the new files in place only once all are written.
         """
-        self.finish_replacing(name, partition_by)
-        staging = f"{self.root}/{name}/staging-{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(staging)
-        if validate is not None:
-            try:
-                validate(self.spark.read.parquet(staging))
-            except WriteRefused:
-                self._fs.delete(self._Path(staging), True)
-                raise
-        if not self._fs.rename(self._Path(staging), self._Path(f"{self.current_path(name)}-pending")):
-            raise RuntimeError(f"could not stage new partitions of {name}")
-        self._fs.delete(self._Path(self.finish_replacing(name, partition_by)), True)
-
-    def finish_replacing(self, name: str, partition_by: Sequence[str]) -> str | None:
-        """Put staged partitions into the current version; return where the staged rows are then, or ``None`` if there were none."""
-        current = self.current_path(name)
-        if current is None or not self._fs.exists(self._Path(f"{current}-pending")):
-            return None
-        rows = self.spark.read.parquet(f"{current}-pending")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(current)
-        applied = f"{self.root}/{name}/applied-{uuid.uuid4().hex}"
-        if not self._fs.rename(self._Path(f"{current}-pending"), self._Path(applied)):
-            raise RuntimeError(f"could not set aside the applied partitions of {name}")
-        return applied
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.current_path(name))
 
     def create_empty(self, name: str, schema) -> bool:
         """Create ``name`` as an empty table with ``schema`` unless it exists; report creation."""

@@ -23,9 +23,9 @@ def test_no_python_or_cartesian_nodes(spark, data_dir):
 def test_published_dimensions_are_broadcast(spark, data_dir, tmp_path):
     raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "incident_raw")
     star = publish_star(TableStore(spark, str(tmp_path / "wh")), raw)
-    from kindling.plans.warehouse import fact_incidents, publish_dimensions
+    from kindling.plans.warehouse import DIMENSIONS, fact_incidents, publish_dimensions
 
-    dims, sizes = publish_dimensions(TableStore(spark, str(tmp_path / "wh2")), star_frames(raw).staging)
+    dims, sizes = publish_dimensions(TableStore(spark, str(tmp_path / "wh2")), dict.fromkeys(DIMENSIONS, star_frames(raw).staging))
     text = plan_text(fact_incidents(dims.staging, dims.dim_time, dims.dim_district, dims.dim_battalion, sizes))
     assert text.count("BroadcastHashJoin") == 3
     assert star.fact.count() > 0

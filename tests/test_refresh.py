@@ -2,7 +2,11 @@
 
 import pytest
 
-from kindling.plans.refresh import merge_by_key, refresh_from_csv, stored_rows
+from pyspark.sql import functions as F
+
+from kindling.plans.ingest import cleanse_feed
+from kindling.plans.refresh import COUNTS, LoadReport, load_rows, merge_by_key, refresh_from_csv, refresh_models, stored_rows
+from kindling.sources.csv_files import POSITION_COLUMNS, scan_csv
 from kindling.sources.store import TableStore, WriteRefused
 
 HEADER = "Incident Number,Exposure Number,Incident Date,Battalion,Supervisor District,Suppression Units,data_as_of\n"
@@ -78,12 +82,30 @@ def test_a_small_load_leaves_the_files_of_other_groups_alone(spark, tmp_path):
     assert _files(tmp_path) == after
 
 
-def test_a_replacement_that_was_cut_short_is_completed(spark, tmp_path, monkeypatch):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     _merged(spark, store, ("230000001", 0, "a"), ("240000001", 0, "b"))
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "finish_replacing", lambda name, partition_by: 1 / 0 if list(tmp_path.glob("t/*-pending")) else None)
-        with pytest.raises(ZeroDivisionError):
-            _merged(spark, store, ("240000001", 0, "new"))
-    assert store.read("t").where("v = 'new'").isEmpty()
-    assert _merged(spark, store, ("230000002", 0, "c")) == [("230000001", 0, "a"), ("230000002", 0, "c"), ("240000001", 0, "new")]
+    before = _files(tmp_path)
+    broken = spark.createDataFrame([("240000001", 0)], "k string, part int").withColumn("v", F.raise_error(F.concat("k", F.lit(" is broken"))).cast("string"))
+    with pytest.raises(Exception, match="is broken"):
+        merge_by_key(store, "t", broken, ("k", "part"), 1)
+    assert before.items() <= _files(tmp_path).items()
+    assert sorted(row.v for row in store.read("t").collect()) == ["a", "b"]
+
+
+def test_loads_are_reported_and_counts_of_values_follow_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+
+    def load(text, stamp):
+        (tmp_path / "day.csv").write_text(text)
+        return load_rows(store, cleanse_feed(scan_csv(spark, str(tmp_path / "day.csv"))), stamp, POSITION_COLUMNS)
+
+    def counted():
+        return {(row.dimension, row.value): row.rows for row in store.read(COUNTS).collect()}
+
+    assert load(DAY_1, "2024-01-03 00:00:00") == LoadReport(3, 3, 0, 3)
+    refresh_models(store, store.read("incident_raw"))
+    assert counted() == {("dim_time", "2024-01-01"): 1, ("dim_time", "2024-01-02"): 2, ("dim_district", "1"): 1, ("dim_district", "2"): 1, ("dim_battalion", "B01"): 1, ("dim_battalion", "B02"): 2}
+    assert load(DAY_2, "2024-01-05 00:00:00") == LoadReport(3, 1, 1, 2)
+    assert counted() == {("dim_time", "2024-01-01"): 1, ("dim_time", "2024-01-02"): 2, ("dim_time", "2024-01-04"): 1, ("dim_district", "1"): 1, ("dim_district", "2"): 2, ("dim_battalion", "B03"): 1, ("dim_battalion", "B02"): 3}
+    assert load(DAY_2, "2024-01-06 00:00:00") == LoadReport()

@@ -29,7 +29,7 @@ from kindling.operators.quality import (
     raise_on_failures,
     source_freshness as freshness,
 )
-from kindling.plans import corrections, feed_audit, history, replay, reports, timeline, warehouse
+from kindling.plans import corrections, feed_audit, history, named_models, planning, replay, reports, timeline, warehouse
 from kindling.plans.incident_schema import FACT_COLUMNS, FACT_KEY, LOAD_STAMP, RAW_COLUMNS, RAW_KEY
 from kindling.plans.ingest import cleanse_feed as cleanse, latest_row_per_key as latest_rows, load_export
 from kindling.plans.ingest import load_corrections
@@ -46,7 +46,7 @@ from kindling.plans.warehouse import (
 )
 from kindling.session import configure, work_dir
 from kindling.sources.store import TableStore
-from kindling.sources.tables import read_table
+from kindling.sources.tables import read_table, table_path, write_and_read
 
 # Clock used to age the raw table's newest load stamp.
 FRESHNESS_CLOCK = "2025-07-01 00:00:00"
@@ -601,6 +601,39 @@ def report_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.report_changes(_timeline(spark, folder))
 
 
+@job
+def publish_named_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all models under their own names in the catalog and list them with their size."""
+    return named_models.publish_named_models(spark, table_path(folder, "incident_raw"), new_store(spark))
+
+
+@job
+def recover_dropped_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that the fact drops, with what other records of the incident say; those won back are added to the stored fact."""
+    raw = _raw(spark, folder)
+    recovered = write_and_read(planning.recover_dropped(_staging(spark, folder), raw, cleanse(_feed(spark, folder))), "recovered")
+    store = new_store(spark)
+    star = publish_star(store, raw)
+    values = recovered.where("recovered").drop("recovered")
+    filled = [c for c in values.columns if c not in FACT_KEY]
+    won = star.staging.drop(*filled).join(values, list(FACT_KEY))
+    store.publish("fct_fire_incidents", star.fact.unionByName(warehouse.fact_rows_direct(won)), validate=lambda df: enforce_key(df, FACT_KEY))
+    return recovered
+
+
+@job
+def incident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per year and map cell, with how far each cell stands out."""
+    return planning.incident_hotspots(_staging(spark, folder))
+
+
+@job
+def forecast_battalion_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each battalion's expected and actual incidents for the last four weeks, day by day."""
+    star = _star(spark, folder)
+    return planning.forecast_demand(star.fact, star.dim_battalion)
+
+
 @job
 def apply_correction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every loadable correction file into the raw table and publish it; returns the raw table."""

@@ -103,8 +103,8 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     more.
 
     Returns the id, the measures of ``text_measures`` that are single numbers,
-    ``char_divergence``, ``word_divergence`` (null where not judged),
-    ``base_failed`` and ``kept``.  A null text has no words; texts without a
+    ``base_failed``, ``kept``, ``char_divergence`` and ``word_divergence`` (null
+    where not judged).  A null text has no words; texts without a
     language are compared with each other.
     """
     own = documents.select(column(id_column).alias("id"), column(text_column).alias("text"), column(lang_column).alias("lang"))
@@ -121,7 +121,9 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     word_limit = F.sqrt(max_word_divergence**2 + WORD_CHANCE / F.greatest("n_words", F.lit(1)))
     far = (F.coalesce("char_divergence", F.lit(0.0)) > max_char_divergence) | (F.coalesce("word_divergence", F.lit(0.0)) > word_limit)
-    return compared.withColumn("kept", ~F.col("base_failed") & ~far).withColumnRenamed("id", id_column)
+    judged = compared.withColumn("kept", ~F.col("base_failed") & ~far)
+    divergences = ["char_divergence", "word_divergence"]
+    return judged.select(*[name for name in judged.columns if name not in divergences], *divergences).withColumnRenamed("id", id_column)
 
 
 def _sql(pattern: str) -> str:

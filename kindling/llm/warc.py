@@ -1,7 +1,7 @@
 """Web pages as WARC archives, written and read by all tasks at once.
 
-Records are sorted by id over all tasks, so the same pages give the same
-archives.  A page whose payload is that of another page becomes a revisit
+Records are sorted by id and cut into parts by exact sums of their sizes, so the
+same pages give the same archives, however Spark divides the work.  A page whose payload is that of another page becomes a revisit
 record, which carries headers only.  Each task writes under temporary names and
 reports its files in a manifest; only files of the manifest get their final
 names, so what a lost or repeated task left behind never counts.
@@ -17,16 +17,21 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kindling.llm.common import column, saved
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = uuid.uuid5(uuid.NAMESPACE_URL, "urn:warc-records")
+# Small inputs are cut into about as many parts, so that all tasks have work.
+PARTS, LEAST_PART = 128, 1_000_000
 MANIFEST = "temporary string, path string, records bigint, bytes bigint, sha1 string"
 
 
@@ -61,18 +66,21 @@ def warc_record(record_id: str | None, url: str | None, payload: bytes, refers_t
 
 
 class _Archives:
-    """The archives of one task attempt; a new one begins once the last has reached its size."""
+    """The archives of one task attempt; a new one begins with each part, and once the last has reached its size."""
 
     def __init__(self, folder: str, max_bytes: int):
-        context = TaskContext.get()
         self.files, self.folder = _file_system(folder)
-        self.part, self.attempt, self.max_bytes = context.partitionId(), context.taskAttemptId(), max_bytes
+        self.attempt, self.max_bytes = TaskContext.get().taskAttemptId(), max_bytes
         self.done: list[tuple] = []
-        self.out = None
+        self.out = self.part = None
 
-    def add(self, record: bytes) -> None:
+    def add(self, record: bytes, part: int) -> None:
+        if part != self.part:
+            self.close()
+            self.part, self.number = part, 0
         if self.out is None:
-            self.name = f"part-{self.part:05}-{len(self.done):05}.warc.gz"
+            self.name = f"part-{part:05}-{self.number:05}.warc.gz"
+            self.number += 1
             self.temporary = f"{self.name}.{self.attempt}.tmp"
             self.out = self.files.open_output_stream(f"{self.folder}/{self.temporary}", compression=None)
             self.records, self.bytes, self.sha1 = 0, 0, hashlib.sha1()
@@ -90,6 +98,22 @@ class _Archives:
             self.out = None
 
 
+def _part_starts(source: DataFrame, max_bytes: int) -> list:
+    """The first id of each part: ids in order, cut where the sum of their sizes passes a multiple of the part's size."""
+    sizes = source.where("id is not null").groupBy("id").agg(F.sum(F.octet_length("payload") + 500).alias("bytes"))
+    placed = saved(sizes.orderBy("id").select("id", "bytes", F.monotonically_increasing_id().alias("place")), "page-sizes")
+    total = placed.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    size = max(LEAST_PART, min(total // PARTS, 8 * max_bytes))
+    # Sums within each sorted partition, and of the partitions before it.
+    task = F.shiftright("place", 33).alias("task")
+    before = F.coalesce(F.sum("bytes").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")
+    tasks = placed.groupBy(task).agg(F.sum("bytes").alias("bytes")).select("task", before)
+    within = F.sum("bytes").over(Window.partitionBy("task").orderBy("place"))
+    summed = placed.select("id", "bytes", "place", task).withColumn("end", within).join(F.broadcast(tasks), "task")
+    part = F.floor((F.col("before") + F.col("end") - F.col("bytes")) / size).alias("part")
+    return sorted(row.start for row in summed.groupBy(part).agg(F.min("id").alias("start")).collect())
+
+
 def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", max_bytes: int = 1_000_000_000, min_revisit_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per page to new archives in ``folder`` and return their manifest.
 
@@ -98,7 +122,8 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     empty; a null URL has no header.  Rows that share that largest id are all
     responses, and so are rows of a group without any id.  ``folder`` has to be
     one that all executors reach.  An archive ends with the first record that
-    takes it to ``max_bytes``.  The manifest has each file's ``path``, number of
+    takes it to ``max_bytes``, or with its part, which has at most eight times as
+    many bytes before compression unless one id has more.  The manifest has each file's ``path``, number of
     ``records``, ``bytes`` and ``sha1``.
     """
     files, path = _file_system(folder)
@@ -111,19 +136,30 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     # A note on each revisit sorts right before its page, so payloads move only once.
     notes = revisits.select("id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", F.col("target").cast("string").alias("target"))
     records = source.select("id", F.lit(1).alias("kind"), "url", "payload", "digest", F.lit(None).cast("string").alias("target"))
-    ordered = records.unionByName(notes).repartitionByRange("id").sortWithinPartitions("id", "kind", "url", "digest")
-    ordered = ordered.select(F.col("id").cast("string"), "kind", "url", "payload", "digest", "target")
+    both = records.unionByName(notes)
+    known = _part_starts(source, max_bytes)
+    starts = np.array(known)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id")
+            parts = np.searchsorted(starts, pc.fill_null(ids, pa.scalar(known[0], ids.type)).to_numpy(zero_copy_only=False), "right") if known else np.zeros(len(ids), np.int64)
+            yield batch.append_column("part", pa.array(parts, pa.int64()))
+
+    placed = both.mapInArrow(place, StructType([*both.schema.fields, StructField("part", LongType())]))
+    ordered = placed.repartition("part").sortWithinPartitions("part", "id", "kind", "url", "digest")
+    ordered = ordered.select(F.col("id").cast("string"), "kind", "url", "payload", "digest", "target", "part")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives, targets, current = _Archives(folder, max_bytes), {}, None
         for batch in batches:
-            for record_id, kind, url, content, digest, target in zip(*(part.to_pylist() for part in batch.columns), strict=True):
+            for record_id, kind, url, content, digest, target, part in zip(*(part.to_pylist() for part in batch.columns), strict=True):
                 if record_id != current:
                     targets, current = {}, record_id
                 if kind == 0:
                     targets[digest] = target
                 else:
-                    archives.add(warc_record(record_id, url, content, targets.get(digest), date))
+                    archives.add(warc_record(record_id, url, content, targets.get(digest), date), part)
         archives.close()
         yield pa.RecordBatch.from_pylist([dict(zip(("temporary", "path", "records", "bytes", "sha1"), row, strict=True)) for row in archives.done], schema=pa.schema({"temporary": pa.string(), "path": pa.string(), "records": pa.int64(), "bytes": pa.int64(), "sha1": pa.string()}))
 

@@ -238,6 +238,23 @@ def test_archives(spark, tmp_path):
     assert write_warc(pages.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_the_same_pages_give_the_same_archives(spark, tmp_path):
+    rows = [(i * 7 % 4001, f"http://a/{i}", f"{i % 1500} " * 300) for i in range(4001)]
+    found = []
+    for number, partitions in enumerate(("3", "11")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            pages = spark.createDataFrame(rows[:: 1 - 2 * number], "page_id long, url string, html string").repartition(2 + number)
+            manifest = write_warc(pages, str(tmp_path / f"warc{number}"), max_bytes=50_000).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        found.append({row.path.rpartition("/")[2]: (row.records, row.bytes, row.sha1) for row in manifest})
+    assert found[0] == found[1] and len(found[0]) > 4
+    assert sum(records for records, _, _ in found[0].values()) == 4001
+
+
 def test_contamination(spark, documents, texts):
     question, answer = "Which of these rivers runs through the old town of Port Alder", "The long river Sedge, north of it"
     item = f"{question}? {answer}."

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kindling.operators.cleanse import clean_names
 from kindling.operators.incremental import high_water_mark
-from kindling.operators.layout import clustered_writer
+from kindling.operators.layout import clustered_writer, curve_writer
 from kindling.operators.profiling import null_rate_profile as profile_nulls
 from kindling.operators.quality import (
     check_duplicate_keys,
@@ -187,6 +187,15 @@ def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("fct_fire_incidents").select(*FACT_COLUMNS)
 
 
+@job
+def write_fact_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact so that a filter on its date, its district or its battalion skips files, and one on an incident number row groups."""
+    store = new_store(spark)
+    writer = curve_writer(["incident_date", "district_key", "battalion_key"], bloom_columns=["incident_number"])
+    store.publish("fct_fire_incidents", star_frames(_raw(spark, folder)).fact, writer=writer, validate=lambda df: enforce_key(df, FACT_KEY))
+    return store.read("fct_fire_incidents").select(*FACT_COLUMNS)
+
+
 # --- reports --------------------------------------------------------------------------
 
 

@@ -23,7 +23,7 @@ from kindling.operators.incremental import (
     upsert,
     watermark_filter,
 )
-from kindling.operators.layout import clustered_writer
+from kindling.operators.layout import clustered_writer, curve_writer
 from kindling.operators.profiling import null_rate_profile, unparseable_profile
 from kindling.operators.quality import (
     Check,

@@ -25,8 +25,9 @@ def test_published_dimensions_are_broadcast(spark, data_dir, tmp_path):
     star = publish_star(TableStore(spark, str(tmp_path / "wh")), raw)
     from kindling.plans.warehouse import DIMENSIONS, fact_incidents, publish_dimensions
 
-    dims, sizes = publish_dimensions(TableStore(spark, str(tmp_path / "wh2")), dict.fromkeys(DIMENSIONS, star_frames(raw).staging))
-    text = plan_text(fact_incidents(dims.staging, dims.dim_time, dims.dim_district, dims.dim_battalion, sizes))
+    staging = star_frames(raw).staging
+    dims, sizes = publish_dimensions(TableStore(spark, str(tmp_path / "wh2")), dict.fromkeys(DIMENSIONS, staging))
+    text = plan_text(fact_incidents(staging, dims.dim_time, dims.dim_district, dims.dim_battalion, sizes))
     assert text.count("BroadcastHashJoin") == 3
     assert star.fact.count() > 0
 

@@ -1,12 +1,20 @@
-"""A log-bilinear language model, trained on counts of the whole corpus.
-
-The 511 most frequent tokens are the model's own words; all others share one
-class, within which a token's probability follows from its count.  The model
-predicts the next word's vector as a weighted sum of the last two words'
-vectors.  It learns by noise-contrastive estimation from the counts of all
-three-word sequences: every task improves the model on its share of them, and
-the results are averaged by row.  Scores are normalised: with so few words, the
-normaliser of every context fits into one table.
+"""A log-bilinear language model over all words of the corpus, in two levels.
+
+Every token belongs to one of 512 classes.  Each of the most frequent tokens is a
+class of its own; the others share classes with tokens that are about as frequent.
+The first level predicts the next token's class: its vector is a weighted sum of
+the vectors of the last two tokens' classes.  It learns by noise-contrastive
+estimation from the counts of all three-class sequences: every task improves the
+model on its share of them, and the results are averaged by row.
+
+The second level predicts which token of the class it is, from the last frequent
+token before it.  Each token has a vector for this, so the model grows with the
+vocabulary: it is one Newton step of noise-contrastive estimation, with the class's
+token shares as noise, and follows from the contexts that the token occurs in.
+Vectors of rare tokens stay in a table that is joined to the texts.
+
+Scores are normalised at both levels: contexts are few, so the normalisers of all
+of them fit into tables.
 """
 
 from __future__ import annotations
@@ -22,8 +30,9 @@ from pyspark.sql import functions as F
 
 from kindling.llm.common import column, saved
 
-WORDS = 512  # the model's words: class 0 for all others, then the most frequent tokens
-HEAD = 100_000  # most frequent tokens whose counts are broadcast; others are joined
+WORDS = 512  # classes: 0 for tokens outside the head, then bands of similar counts, then single tokens
+BANDS = 64  # classes that several tokens share
+HEAD = 100_000  # at most so many of the most frequent tokens are broadcast; the others are joined
 HEAD_BYTES = 64
 SIZE = 24
 NOISE = 64
@@ -32,6 +41,8 @@ LEAST_STEPS = 400
 ROUNDS = 4
 END = b""
 FLUSH = 300_000
+PRIOR = 10  # occurrences after which a token's contexts weigh as much as the prior, in the direction in which contexts vary most
+VECTOR = np.dtype(np.float16)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -67,22 +78,81 @@ def _contexts(classes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return one, two
 
 
-def _sequence_counts(documents: DataFrame, classes: dict[bytes, int]) -> DataFrame:
-    """How often each sequence of three classes occurs; a sequence is one number, nine bits each."""
-    known = documents.sparkSession.sparkContext.broadcast(classes)
+def _last_frequent(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The class of the last token before each one that is a class of its own, or of the end before the text."""
+    places = np.maximum.accumulate(np.where((classes >= BANDS) | ends, np.arange(len(classes)), -1))
+    return classes[np.concatenate(([-1], places[:-1]))]
+
+
+class Head:
+    """The most frequent tokens: their places from 1 on, and by place their counts and classes; place 0 is for all others."""
+
+    def __init__(self, words: list[tuple[bytes, int]]):
+        words = sorted(words, key=lambda pair: (-pair[1], pair[0]))
+        self.places = {word: place for place, (word, _) in enumerate(words, 1)}
+        self.counts = np.array([0, *(n for _, n in words)], np.int64)
+        self.classes = np.zeros(len(words) + 1, np.int64)
+        own = min(len(words), WORDS - BANDS)
+        self.classes[1 : own + 1] = BANDS + np.arange(own)
+        if len(words) > own:
+            self.classes[own + 1 :] = 1 + np.minimum(2 * np.log2(self.counts[own + 1 :] / self.counts[-1]), BANDS - 2).astype(np.int64)
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Head:
+        """All tokens above the lowest count at which they are no more than ``HEAD``."""
+        short = counts.where(F.octet_length("word") <= HEAD_BYTES).withColumn("level", F.floor(F.log2("n") * 8))
+        number, least = 0, None
+        for level, more in sorted(short.groupBy("level").count().collect(), reverse=True):
+            number += more
+            if number > HEAD:
+                break
+            least = level
+        return cls([] if least is None else [(bytes(row.word), row.n) for row in short.where(F.col("level") >= least).collect()])
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.places.get, words, repeat(0)), np.int64, len(words))
+
+
+def _sequence_counts(documents: DataFrame, head: Head) -> DataFrame:
+    """How often each sequence of three classes occurs, and each token of a shared class after each frequent token.
+
+    A sequence is one number, nine bits for each class.  A token and its context
+    are a negative number: -1 - (place * 512 + context), with the word itself if
+    it is outside the head.
+    """
+    known = documents.sparkSession.sparkContext.broadcast(head)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = known.value
         for batch in batches:
-            texts = [np.fromiter(map(known.value.get, words, repeat(0)), np.int64, len(words)) for words in map(tokens, batch.column(0).to_pylist())]
+            rare: Counter = Counter()
+            texts = []
+            for words in map(tokens, batch.column(0).to_pylist()):
+                places = head.find(words)
+                texts.append(places)
+                outside = np.flatnonzero(places == 0)
+                if len(outside):
+                    ends = np.zeros(len(words), bool)
+                    ends[-1] = True
+                    contexts = _last_frequent(head.classes[places], ends)[outside]
+                    rare.update(zip((words[place] for place in outside.tolist()), contexts.tolist(), strict=True))
             if texts:
-                joined = np.concatenate(texts)
-                ends = np.zeros(len(joined), bool)
+                places = np.concatenate(texts)
+                ends = np.zeros(len(places), bool)
                 ends[np.cumsum([len(text) for text in texts]) - 1] = True
-                one, two = _contexts(joined, ends)
-                codes, numbers = np.unique((two * WORDS + one) * WORDS + joined, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(numbers)], ["code", "n"])
+                classes = head.classes[places]
+                one, two = _contexts(classes, ends)
+                codes, numbers = np.unique((two * WORDS + one) * WORDS + classes, return_counts=True)
+                shared = (places > 0) & (classes < BANDS)
+                pairs, times = np.unique(-1 - (places * WORDS + _last_frequent(classes, ends))[shared], return_counts=True)
+                none = [None] * (len(codes) + len(pairs))
+                outside = np.array([-1 - context for _, context in rare], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate((codes, pairs, outside))), pa.array(none + [word for word, _ in rare], pa.binary()), pa.array(np.concatenate((numbers, times, np.array(list(rare.values()), np.int64))))],
+                    ["code", "word", "n"],
+                )
 
-    return documents.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, "code bigint, word binary, n bigint").groupBy("code", "word").agg(F.sum("n").alias("n"))
 
 
 def _add(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -161,8 +231,9 @@ def _trained(sequences: DataFrame, shares: np.ndarray) -> LogBilinear:
         current = sequences.sparkSession.sparkContext.broadcast(model.table)
 
         def improve(batches: Iterator[pa.RecordBatch], current=current, turn=turn) -> Iterator[pa.RecordBatch]:
-            share = pa.Table.from_batches(batches, pa.schema([("code", pa.int64()), ("n", pa.int64())]))
-            if share.num_rows:
+            filled = [batch for batch in batches if batch.num_rows]
+            if filled:
+                share = pa.Table.from_batches(filled)
                 own, counts = LogBilinear(current.value.copy()), share.column("n").to_numpy()
                 own.train(share.column("code").to_numpy(), counts, shares, turn)
                 seen = int(counts.sum())
@@ -180,6 +251,128 @@ def _trained(sequences: DataFrame, shares: np.ndarray) -> LogBilinear:
     return model
 
 
+class Directions:
+    """The frequent tokens' vectors as contexts, centred and scaled to equal variance in all directions."""
+
+    def __init__(self, model: LogBilinear, seen: np.ndarray):
+        shares = (seen + 1e-9) / (seen + 1e-9).sum()
+        vectors = (model.context * model.position[0]).astype(float)
+        vectors -= shares @ vectors
+        variance, axes = np.linalg.eigh((vectors * shares[:, None]).T @ vectors)
+        variance = np.maximum(variance, variance.max() * 1e-4 + 1e-12)
+        self.contexts = (vectors @ axes / np.sqrt(variance)).astype(np.float32)
+        self.prior = PRIOR * variance.max() / variance
+
+    def vectors(self, contexts: np.ndarray, times: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count and vector from its contexts, which begin at ``starts``."""
+        counts = np.add.reduceat(times, starts)
+        sums = np.add.reduceat(self.contexts[contexts] * times[:, None].astype(float), starts)
+        return counts, (sums / (counts[:, None] + self.prior)).astype(VECTOR)
+
+
+def _weights(counts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The part of tokens' scores within their class that doesn't depend on the context."""
+    return np.log(counts + 0.5) - 0.5 * (vectors.astype(float) ** 2).sum(axis=1)
+
+
+def _unpacked(vectors: pa.Array) -> np.ndarray:
+    """Vectors from their bytes; null is the zero vector."""
+    return np.frombuffer(b"".join(vectors.fill_null(bytes(SIZE * VECTOR.itemsize)).to_pylist()), VECTOR).reshape(-1, SIZE).astype(np.float32)
+
+
+def _token_vectors(sequences: DataFrame, directions: Directions) -> DataFrame:
+    """Count and vector of every token of a shared class, by place, and by word outside the head."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lists = batch.column("contexts")
+                pairs, starts = lists.flatten(), lists.offsets.to_numpy()[:-1]
+                counts, vectors = directions.vectors(pairs.field("context").to_numpy(), pairs.field("n").to_numpy(), starts - starts[0])
+                yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("word"), pa.array(counts), pa.array([row.tobytes() for row in vectors], pa.binary())], ["place", "word", "n", "vector"])
+
+    pair = -1 - F.col("code")
+    pairs = sequences.where("code < 0").select(F.shiftright(pair, 9).alias("place"), "word", F.struct((pair % WORDS).cast("int").alias("context"), "n").alias("pair"))
+    grouped = pairs.groupBy("place", "word").agg(F.sort_array(F.collect_list("pair")).alias("contexts"))
+    return grouped.mapInArrow(fit, "place bigint, word binary, n bigint, vector binary")
+
+
+def _class_normalisers(vectors: DataFrame, head: Head, directions: Directions) -> np.ndarray:
+    """For each shared class and context, the logarithm of the sum over the class's tokens; class 0 has one more for all unseen ones."""
+    classes = vectors.sparkSession.sparkContext.broadcast(head.classes)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((BANDS, WORDS))
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
+                own = _unpacked(batch.column("vector"))
+                scores = np.exp(own @ directions.contexts.T + _weights(batch.column("n").to_numpy(), own)[:, None])
+                _add(sums, classes.value[batch.column("place").to_numpy()], scores)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums.ravel()[cells])], ["cell", "total"])
+
+    found = np.zeros(BANDS * WORDS)
+    found[:WORDS] = 0.5
+    for cell, total in vectors.select("place", "n", "vector").mapInArrow(add, "cell bigint, total double").groupBy("cell").agg(F.sum("total")).collect():
+        found[cell] += total
+    return np.log(np.maximum(found, 1e-300)).reshape(BANDS, WORDS)
+
+
+class WordModel:
+    """Both levels, with the vectors of the head's tokens."""
+
+    def __init__(self, head: Head, model: LogBilinear, directions: Directions, vectors: np.ndarray, within: np.ndarray):
+        self.head, self.table, self.normalisers = head, model.table, model.normalisers()
+        self.contexts, self.vectors, self.within = directions.contexts, vectors, within
+        self.weights = _weights(head.counts, vectors)
+
+    def score(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithms of the probabilities of a text's tokens, and their contexts.
+
+        Outside the head, ``outside`` has to be added for each token.
+        """
+        own, classes = LogBilinear(self.table), self.head.classes[places]
+        ends = np.zeros(len(classes), bool)
+        ends[-1] = True
+        one, two = _contexts(classes, ends)
+        found = (np.einsum("ij,ij->i", own.predicted(one, two), own.word[classes]) + own.bias[classes] - self.normalisers[two, one]).astype(float)
+        contexts = _last_frequent(classes, ends)
+        shared = np.flatnonzero(classes < BANDS)
+        found[shared] -= self.within[classes[shared], contexts[shared]]
+        known = shared[places[shared] > 0]
+        found[known] += np.einsum("ij,ij->i", self.vectors[places[known]], self.contexts[contexts[known]]) + self.weights[places[known]]
+        return found, contexts
+
+    def outside(self, counts: np.ndarray, vectors: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """What tokens outside the head add to their logarithms; unseen ones have count 0 and the zero vector."""
+        return np.einsum("ij,ij->i", vectors, self.contexts[contexts]) + _weights(counts, vectors)
+
+
+def learn_words(documents: DataFrame, counts: DataFrame) -> tuple[WordModel, DataFrame]:
+    """Train on the column ``text``; ``counts`` holds its tokens' counts.
+
+    Returns the model, and ``word``, ``n`` and ``vector`` of the tokens outside its head.
+    """
+    head = Head.of(counts)
+    sequences = saved(_sequence_counts(documents, head), "sequence-counts")
+    triples = sequences.where("code >= 0").select("code", "n")
+    shares = np.full(WORDS, 1e-6)
+    shares[0] = 0.5
+    for row in triples.groupBy((F.col("code") % WORDS).alias("class")).agg(F.sum("n").alias("n")).collect():
+        shares[row["class"]] += row.n
+    model = _trained(triples, shares / shares.sum())
+    seen = np.zeros(WORDS)
+    for context, n in sequences.where("code < 0").groupBy((-1 - F.col("code")) % WORDS).agg(F.sum("n")).collect():
+        seen[context] = n
+    directions = Directions(model, seen)
+    vectors = saved(_token_vectors(sequences, directions), "token-vectors")
+    own = np.zeros((len(head.counts), SIZE), np.float32)
+    for place, vector in vectors.where("place > 0").select("place", "vector").collect():
+        own[place] = np.frombuffer(vector, VECTOR)
+    return WordModel(head, model, directions, own, _class_normalisers(vectors, head, directions)), vectors.where("place = 0").select("word", "n", "vector")
+
+
 def score_documents(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` is true and score all.
 
@@ -195,45 +388,40 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
     learned = source.where(~F.col("held_out"))
     counts = saved(_word_counts(learned), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [(bytes(row.word), row.n) for row in counts.where(F.octet_length("word") <= HEAD_BYTES).orderBy(F.desc("n"), "word").limit(HEAD).collect()]
-    classes = {word: number for number, (word, _) in enumerate(head[: WORDS - 1], 1)}
-    rest = total - sum(n for _, n in head[: WORDS - 1])
-    shares = np.array([rest, *(n for _, n in head[: WORDS - 1]), *[0] * (WORDS - 1 - len(classes))], float) + 0.5
-    shares /= shares.sum()
-
-    model = _trained(saved(_sequence_counts(learned, classes), "sequence-counts"), shares)
-    # Class, logarithm of the smoothed count, by token; 0 is the class of all others.
-    table = spark.sparkContext.broadcast(({word: number for number, (word, _) in enumerate(head, 1)}, np.log10(np.array([1, *(n for _, n in head)]) + 0.5), model.table, model.normalisers()))
+    model, others = learn_words(learned, counts)
+    shared = spark.sparkContext.broadcast(model)
     base_total = np.log10(total + 0.5 * (different + 1))
-    rest_total = np.log10(rest + 0.5 * (different - len(classes) + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, logs, rows, normalisers = table.value
-        own = LogBilinear(rows)
+        model = shared.value
+        logs = np.log10(model.head.counts + 0.5)
         for batch in batches:
             results = []
             for text in batch.column("text").to_pylist():
                 words = tokens(text)
-                found = np.fromiter(map(places.get, words, repeat(0)), np.int64, len(words))
-                kinds = np.where(found < WORDS, found, 0)
-                ends = np.zeros(len(kinds), bool)
-                ends[-1] = True
-                one, two = _contexts(kinds, ends)
-                modelled = (np.einsum("ij,ij->i", own.predicted(one, two), own.word[kinds]) + own.bias[kinds] - normalisers[two, one]).sum(dtype=float) / np.log(10)
-                known = found > 0
-                base = logs[found[known]].sum() - len(words) * base_total
-                outside = kinds == 0
-                modelled += logs[found[known & outside]].sum() - outside.sum() * rest_total
-                rare = Counter(words[place] for place in np.flatnonzero(~known))
-                results.append((len(words), int(known.sum()), float(base), float(modelled), [{"word": word, "times": times} for word, times in rare.items()]))
+                places = model.head.find(words)
+                modelled, contexts = model.score(places)
+                known = places > 0
+                outside = np.flatnonzero(~known)
+                rare = Counter(zip((words[place] for place in outside.tolist()), contexts[outside].tolist(), strict=True))
+                results.append((len(words), int(known.sum()), float(logs[places[known]].sum() - len(words) * base_total), float(modelled.sum() / np.log(10)), [{"word": word, "context": context, "times": times} for (word, context), times in rare.items()]))
             columns = zip(*results, strict=True) if results else [()] * 5
-            kinds_ = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *(pa.array(values, kind) for values, kind in zip(columns, kinds_, strict=True))], ["id", "held_out", "n_tokens", "n_head", "base", "modelled", "rare"])
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("context", pa.int32()), ("times", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *(pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True))], ["id", "held_out", "n_tokens", "n_head", "base", "modelled", "rare"])
+
+    def score_outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, times = batch.column("n").to_numpy(), batch.column("times").to_numpy()
+            modelled = shared.value.outside(counts, _unpacked(batch.column("vector")), batch.column("context").to_numpy()) / np.log(10)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.where(counts > 0, times, 0)), pa.array(times * np.log10(counts + 0.5)), pa.array(times * modelled)], ["row", "known", "base", "modelled"])
 
-    schema = f"id {source.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_head bigint, base double, modelled double, rare array<struct<word: binary, times: bigint>>"
+    schema = f"id {source.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_head bigint, base double, modelled double, rare array<struct<word: binary, context: int, times: bigint>>"
     scored = saved(source.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(counts, "word", "left")
-    known = F.coalesce("n", F.lit(0))
-    sums = rare.groupBy("row").agg(F.sum(F.when(known > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * F.log10(known + 0.5)).alias("logs"))
-    more = F.coalesce("logs", F.lit(0.0))
-    return scored.join(sums, "row", "left").select(F.col("id").alias(id_column), "held_out", "n_tokens", (F.col("n_head") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("modelled") + more).alias("score"))
+    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(others, "word", "left")
+    parts = rare.select("row", "context", "times", F.coalesce("n", F.lit(0)).alias("n"), "vector").mapInArrow(score_outside, "row bigint, known bigint, base double, modelled double")
+    sums = parts.groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("modelled").alias("more_modelled"))
+
+    def with_more(name: str, more: str) -> Column:
+        return F.col(name) + F.coalesce(F.col(more), F.lit(0))
+
+    return scored.join(sums, "row", "left").select(F.col("id").alias(id_column), "held_out", "n_tokens", with_more("n_head", "more_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), with_more("base", "more_base").alias("base_score"), with_more("modelled", "more_modelled").alias("score"))

@@ -7,19 +7,21 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kindling.llm.contamination import find_contamination
-from kindling.llm.language_model import score_documents
+from kindling.llm.language_model import _unpacked, _word_counts, learn_words, score_documents
 from kindling.llm.lines import drop_common_lines
 from kindling.llm.near_duplicates import near_duplicates
 from kindling.llm.packing import best_fit_decreasing, byte_level_encoding, pack_documents
 from kindling.llm.quality import judge_quality
 from kindling.llm.repeats import drop_repeated_passages
 from kindling.llm.shards import kd_tree_shards
-from kindling.llm.url_rules import UrlRule, judge_urls
+from kindling.llm.url_rules import RuleTrie, UrlRule, judge_urls
 from kindling.llm.warc import read_warc, write_warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, id int, rest string, line string"
@@ -76,6 +78,18 @@ def test_urls(spark):
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judge_urls(pages, rules).collect()} == cases
 
 
+def test_urls_equal_a_search_through_all_rules():
+    random_ = random.Random(4)
+    hosts, segments = ["", "com", "a.com", "b.a.com", "org"], ["", "x", "xy", "xyz", "y"]
+    rules = [UrlRule(random_.choice(("allow", "block")), random_.choice(hosts), random_.choice(("", "/")) + "/".join(random_.choices(segments, k=random_.randint(0, 3)))) for _ in range(60)]
+    trie = RuleTrie(rules)
+    for _ in range(2000):
+        host, path = random_.choice([*hosts, "c.b.a.com", "xa.com"]), "/" + "/".join(random_.choices([*segments, "xyzz"], k=random_.randint(0, 4)))
+        fits = [rule for rule in rules if path.startswith(rule.path) and (not rule.host or f".{host}".endswith(f".{rule.host}"))]
+        best = max(fits, key=lambda rule: (len(rule.host), len(rule.path), rule.verdict == "block"), default=None)
+        assert trie.find(host, path) == best
+
+
 def test_lines(documents, texts):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     held = collections.defaultdict(set)
@@ -278,3 +292,38 @@ def test_language_model_beats_single_tokens_on_held_out_texts(spark):
     assert len(scored) == 303
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
     assert {row.doc_id: (row.n_tokens, row.n_known) for row in scored if row.doc_id >= 300} == {300: (1, 1), 303: (3, 1), 302: (2, 2)}
+
+
+def test_language_model_probabilities_sum_to_one(spark):
+    random_ = random.Random(5)
+    # More words than have a class of their own, and some too long to be broadcast.
+    words = [f"w{i}" for i in range(700)] + [f"{i}" * 70 for i in range(10, 30)]
+    texts = [" ".join(words[min(int(random_.paretovariate(0.4)) - 1, 10**6) % len(words)] for _ in range(50)) for _ in range(200)]
+    documents = spark.createDataFrame([(text.encode(),) for text in [*texts, " ".join(words)]], "text binary")
+    model, others = learn_words(documents, _word_counts(documents))
+    rows = [(row.word, row.n, row.vector) for row in others.collect()]
+    assert {bytes(word).decode() for word, _, _ in rows} == set(words[700:])
+    vectors = _unpacked(pa.array([*(bytes(vector) for _, _, vector in rows), None], pa.binary()))
+    counts = np.array([*(n for _, n, _ in rows), 0])
+    classes = len(set(model.head.classes.tolist()))
+    for before in ([1, 2], [600, 3], [5, 650], [0, 0]):
+        total = 0.0
+        for place in range(len(model.head.counts)):
+            found, contexts = model.score(np.array([*before, place]))
+            more = np.exp(model.outside(counts, vectors, np.full(len(counts), contexts[-1]))).sum() if place == 0 else 1
+            total += np.exp(found[-1]) * more
+        assert classes > 449 and total == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_counts_equal_their_formula(spark, documents, texts):
+    training = {i: zlib.crc32(str(i).encode()) % 5 != 1 for i in texts}
+    split = {i: [*(word.translate({code: code + 32 for code in range(65, 91)}) for word in _words(text)), ""] for i, text in texts.items()}
+    counts = collections.Counter(word for i, words in split.items() if training[i] for word in words)
+    total = sum(counts.values())
+    scored = score_documents(documents, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        words = split[row.doc_id]
+        base = sum(np.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in words)
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (not training[row.doc_id], len(words), sum(word in counts for word in words), total)
+        assert row.base_score == pytest.approx(base)

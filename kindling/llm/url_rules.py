@@ -42,12 +42,30 @@ def _after_scheme(url: Column) -> Column:
     return F.when(start > 0, F.substr(url, start + 3)).otherwise("")
 
 
-class RuleTrie:
-    """Rules by reversed host labels, then by whole path segments.
+class Ends(dict):
+    """Rules by what is left of their path after its last slash; a URL's next segment has to start with it."""
 
-    A node's ``ends`` hold what is left of a rule's path after its last slash;
-    the URL's next segment has to start with it.
-    """
+    def __init__(self):
+        super().__init__()
+        self.lengths: list[int] = []
+
+    def add(self, end: str, rule: UrlRule) -> None:
+        held = self.get(end)
+        if held is None or (held.verdict, rule.verdict) == ("allow", "block"):
+            self[end] = rule
+        if len(end) not in self.lengths:
+            self.lengths = sorted([*self.lengths, len(end)], reverse=True)
+
+    def longest(self, segment: str) -> UrlRule | None:
+        """The rule with the longest end that the segment starts with: one lookup for each length that occurs."""
+        for length in self.lengths:
+            if length <= len(segment) and (rule := self.get(segment[:length])):
+                return rule
+        return None
+
+
+class RuleTrie:
+    """Rules by reversed host labels, then by whole path segments."""
 
     def __init__(self, rules: Iterable[UrlRule]):
         self.hosts: dict = {}
@@ -59,10 +77,7 @@ class RuleTrie:
             node = node.setdefault(None, {})
             for segment in segments:
                 node = node.setdefault(segment, {})
-            ends = node.setdefault(None, {})
-            held = ends.get(end)
-            if held is None or (held.verdict, rule.verdict) == ("allow", "block"):
-                ends[end] = rule
+            node.setdefault(None, Ends()).add(end, rule)
 
     def find(self, host: str, path: str) -> UrlRule | None:
         """The rule with the longest host, then the longest path, that fits."""
@@ -80,11 +95,8 @@ class RuleTrie:
         for segment in path.split("/"):
             if node is None:
                 break
-            ends = node.get(None, {})
-            for end in sorted(ends, key=len, reverse=True):
-                if segment.startswith(end):
-                    found = ends[end]
-                    break
+            if None in node:
+                found = node[None].longest(segment) or found
             node = node.get(segment)
         return found
 

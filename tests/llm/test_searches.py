@@ -1,13 +1,15 @@
-"""Hard negatives, license statements and shared first turns, each against a plain version, on made-up rows with odd ones."""
+"""Test items in documents, hard negatives, license statements and shared first turns, each against a plain version, on made-up rows with odd ones."""
 
 import collections
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
 import pytest
 
+from kindling.llm.contamination import find_contamination
 from kindling.llm.hard_negatives import mine_hard_negatives
 from kindling.llm.licenses import NOTICES, PHRASES, find_licenses
 from kindling.llm.prefix_trie import conversation_prefixes, shard_nodes
@@ -115,3 +117,47 @@ def test_prefix_trie_of_nothing(spark):
 def test_shard_nodes_come_depth_first():
     nodes = shard_nodes([5, 6, 8], [[(b"a", 1), (b"b", 2)], [(b"a", 1)], [(b"c", 3)]])
     assert [(node[1], node[2], node[3], node[8], node[10]) for node in nodes] == [(0, 4, -1, 3, ""), (1, 3, 0, 2, "6"), (2, 3, 1, 1, "5"), (3, 4, 0, 1, "8")]
+
+
+def _contained(texts, items, least=0.5, run=5):
+    """Items in texts by BM25 scores of every passage for every item; items are (id, question, answer)."""
+    split = {key: (question.split(), answer.split()) for key, question, answer in items}
+    words = {key: question + answer for key, (question, answer) in split.items()}
+    half, mean = max(map(len, words.values())), sum(map(len, words.values())) / len(words)
+    held = collections.Counter(word for item in words.values() for word in set(item))
+    weight = {word: math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) for word, n in held.items()}
+    worth = {key: {word: weight[word] * item.count(word) * 2.2 / (item.count(word) + 1.2 * (0.25 + 0.75 * len(item) / mean)) for word in item} for key, item in words.items()}
+    runs = lambda part, size: [tuple(part[i : i + size]) for i in range(len(part) - size + 1)]
+    share = lambda part, held: sum(one in held for one in part) / len(part) if part else 1.0
+    best = {}
+    for i, text in texts:
+        found = (text or "").split()
+        for start in range(0, max(len(found) - half, 1), half):
+            passage = found[start : start + 2 * half]
+            for key, item in words.items():
+                size = min(run, len(item))
+                score = sum(value for word, value in worth[key].items() if word in passage) / sum(worth[key].values())
+                shares = share(runs(item, size), set(runs(passage, size))), share(split[key][0], passage), share(split[key][1], passage)
+                if score >= least and shares[0] >= 0.6 and min(shares[1:]) >= 0.5:
+                    best[i, key] = max(best.get((i, key), ()), (shares[0], score, *shares[1:]))
+    return best
+
+
+@pytest.mark.parametrize("index_bytes", [10**6, 500])
+def test_contamination_equals_scoring_every_item(spark, index_bytes):
+    """Changed copies of items from a small vocabulary, so that many scores and overlaps are partial; one index and several."""
+    pick = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(60)]
+    items = [(n, " ".join(pick.choices(vocabulary, k=pick.randint(3, 20))), " ".join(pick.choices(vocabulary, k=pick.randint(1, 9)))) for n in range(50)]
+    texts = [(900, None), (901, ""), (902, "w1"), (903, " ".join(pick.choices(vocabulary, k=3000)))]
+    for i in range(400):
+        copy = " ".join(pick.choice(items)[1:]).split()
+        for _ in range(pick.randint(0, 4)):
+            copy[pick.randrange(len(copy))] = pick.choice([*vocabulary, "other"])
+        texts.append((i, " ".join(pick.choices(vocabulary, k=pick.randint(0, 90)) + copy + pick.choices(vocabulary, k=pick.randint(0, 90)))))
+    documents = spark.createDataFrame([(i, text, "clash", 0.0) for i, text in texts + texts[:9]], "doc_id long, text string, item string, score double").repartition(3)
+    tests = spark.createDataFrame([(n, f"{question}? {answer}.", "clash") for n, question, answer in items + items[:5]], "item_id int, text string, id string")
+    found = find_contamination(documents, tests, min_overlap=0.6, index_bytes=index_bytes).collect()
+    expected = _contained(texts, items)
+    assert len(expected) > 100 and any(row[0] < 0.9 for row in expected.values())
+    assert {(row.doc_id, row.item_id): (row.overlap, row.score, row.question_overlap, row.answer_overlap) for row in found} == {key: pytest.approx(row, abs=1e-8) for key, row in expected.items()}

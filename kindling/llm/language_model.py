@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ LEAST_STEPS = 400
 ROUNDS = 4
 END = b""
 FLUSH = 300_000
+PIECE_BYTES = 4_000_000  # texts that a task works on at once, unless one is longer
 PRIOR = 10  # occurrences after which a token's contexts weigh as much as the prior, in the direction in which contexts vary most
 VECTOR = np.dtype(np.float16)
 
@@ -50,6 +52,15 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches in pieces of about ``PIECE_BYTES`` bytes of text, which bounds a task's memory."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES, prepend=-1))
+        for start, end in pairwise([*starts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def _word_counts(documents: DataFrame) -> DataFrame:
     """How often each token occurs."""
 
@@ -124,7 +135,7 @@ def _sequence_counts(documents: DataFrame, head: Head) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = known.value
-        for batch in batches:
+        for batch in _pieces(batches):
             rare: Counter = Counter()
             texts = []
             for words in map(tokens, batch.column(0).to_pylist()):
@@ -395,8 +406,8 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         logs = np.log10(model.head.counts + 0.5)
-        for batch in batches:
-            results = []
+        for batch in _pieces(batches):
+            results, rare_words, rare_contexts, rare_times, ends = [], [], [], [], [0]
             for text in batch.column("text").to_pylist():
                 words = tokens(text)
                 places = model.head.find(words)
@@ -404,10 +415,14 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
                 known = places > 0
                 outside = np.flatnonzero(~known)
                 rare = Counter(zip((words[place] for place in outside.tolist()), contexts[outside].tolist(), strict=True))
-                results.append((len(words), int(known.sum()), float(logs[places[known]].sum() - len(words) * base_total), float(modelled.sum() / np.log(10)), [{"word": word, "context": context, "times": times} for (word, context), times in rare.items()]))
-            columns = zip(*results, strict=True) if results else [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("context", pa.int32()), ("times", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *(pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True))], ["id", "held_out", "n_tokens", "n_head", "base", "modelled", "rare"])
+                rare_words += [word for word, _ in rare]
+                rare_contexts += [context for _, context in rare]
+                rare_times += rare.values()
+                ends.append(len(rare_words))
+                results.append((len(words), int(known.sum()), float(logs[places[known]].sum() - len(words) * base_total), float(modelled.sum() / np.log(10))))
+            rare_parts = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_contexts, pa.int32()), pa.array(rare_times, pa.int64())], ["word", "context", "times"])
+            values = [pa.array(column, kind) for column, kind in zip(zip(*results, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *values, pa.ListArray.from_arrays(ends, rare_parts)], ["id", "held_out", "n_tokens", "n_head", "base", "modelled", "rare"])
 
     def score_outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

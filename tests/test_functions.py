@@ -93,3 +93,13 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [datetime.datetime(2023, 3, 12, 2, 30), datetime.datetime(2023, 11, 5, 1, 30)]
+
+
+def test_cleansing_takes_two_projections(spark):
+    """Every projection copies all columns of a wide export, so texts and typed values are the only ones."""
+    from kindling.operators.cleanse import cleanse_by_schema
+
+    rows = spark.createDataFrame([(" 7 ", "2025/04/30  12:05:00 am", "NA")], "n string, t string, s string")
+    typed = cleanse_by_schema(rows, {"n": "int", "t": "timestamp_ntz", "s": "string"})
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("Project [") <= 2
+    assert typed.selectExpr("n", "string(t)", "s").collect() == [(7, "2025-04-30 00:05:00", None)]

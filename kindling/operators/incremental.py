@@ -26,21 +26,25 @@ def watermark_filter(df: DataFrame, column: str, watermark: str | None) -> DataF
 def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str | None = None) -> DataFrame:
     """One row per key: the row that comes last in ``order`` (later wins).
 
-    Expressed as ``max(struct(order..., payload...))`` per key.  The aggregate
-    runs partially on the map side, so a key repeated millions of times is
-    reduced inside each input partition before the shuffle and no single task
-    ever holds all copies of a hot key.  Remaining ties on ``order`` are broken
-    by the payload itself, which keeps the result deterministic.  ``count`` names
-    a column for the number of rows that the key had.
+    The last position of each key is found first, from the key and order columns
+    alone; whole rows are then dealt by key and position and kept if they hold
+    their key's last one.  So no task sorts all the whole rows of its input, and
+    a key repeated millions of times is reduced inside each input partition.
+    Remaining ties on ``order`` are broken by the payload itself, which keeps the
+    result deterministic.  ``count`` names a column for the number of rows that
+    the key had.  ``df`` is computed twice, the first time for few columns.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    order_names = [f"__order{i}" for i in range(len(order_cols))]
-    payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[c.alias(n) for c, n in zip(order_cols, order_names)], *[F.col(c) for c in payload])
-    counts = [F.count(F.lit(1)).alias(count)] if count else []
-    latest = df.groupBy(*keys).agg(F.max(packed).alias("__latest"), *counts)
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in payload], *([count] if count else [])).select(*df.columns, *([count] if count else []))
+    # Null parts of a struct equal each other, so rows with a null in key or order find their position too.
+    place = F.struct(*[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)], *[c.alias(f"order{i}") for i, c in enumerate(order_cols)])
+    placed = df.withColumn("__place", place)
+    counts = [F.count(F.lit(1)).alias("__count")] if count else []
+    last = placed.groupBy(*keys).agg(F.max("__place").alias("__place"), *counts).select("__place", *(["__count"] if count else []))
+    kept = placed.join(last.hint("shuffle_hash"), "__place")
+    whole = F.struct(*[c for c in df.columns if c not in keys], *(["__count"] if count else []), *keys)
+    latest = kept.groupBy("__place").agg(F.max(whole).alias("__latest"))
+    return latest.select(*[F.col(f"__latest.{c}").alias(c) for c in df.columns], *([F.col("__latest.__count").alias(count)] if count else []))
 
 
 def stamp_load_time(df: DataFrame, column: str, stamp: str) -> DataFrame:

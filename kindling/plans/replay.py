@@ -35,7 +35,7 @@ from kindling.operators.prefix import last_positions
 from kindling.plans.incident_schema import LOAD_STAMP, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
 from kindling.plans.ingest import key_present
 from kindling.plans.warehouse import base_incidents, fact_rows_direct, staging_incidents
-from kindling.session import work_dir
+from kindling.sources.tables import write_and_read
 
 COMPLETED = "Completed"
 STOPPED = ("Failed", "Crashed")
@@ -90,10 +90,9 @@ def run_outcomes(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_
     """Watermark before each run and whether it loaded rows; also the runs' candidate rows."""
     runs = run_log(flow_runs)
     run_list = runs.orderBy("run_id").collect()
-    # Read twice (per-run summary, then the loaded rows): cleansed once and
-    # checkpointed to the shared checkpoint folder.
-    work_dir(spark)
-    candidates = run_rows(cleansed, runs, len(run_list)).where(key_present()).checkpoint()
+    # The summary needs three columns, so whole rows are cleansed only where the
+    # candidates are used, and only if a run loaded them.
+    candidates = run_rows(cleansed, runs, len(run_list)).where(key_present())
     summary = {
         r["run_id"]: r
         for r in candidates.groupBy("run_id")
@@ -168,13 +167,9 @@ def replay_raw(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_ru
 
 def late_rows_per_run(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> DataFrame:
     """Per completed run: its watermark and its file's rows skipped as late, undated or loaded."""
-    outcomes, _ = run_outcomes(spark, raw, cleansed, flow_runs)
+    outcomes, candidates = run_outcomes(spark, raw, cleansed, flow_runs)
     completed = outcome_frame(spark, outcomes).where(F.col("run_state") == COMPLETED)
-    files = sized_broadcast(
-        completed.join(flow_runs.select("run_id", F.col("csv_file_path").alias("source_file")), "run_id"),
-        len(outcomes),
-    )
-    rows = cleansed.where(key_present()).select("source_file", WATERMARK_COLUMN).join(files, "source_file")
+    rows = candidates.select("run_id", WATERMARK_COLUMN).join(sized_broadcast(completed, len(outcomes)), "run_id")
     as_of, w = F.col(WATERMARK_COLUMN), F.col("watermark")
     counts = rows.groupBy("run_id").agg(
         F.count_if(as_of.isNotNull() & w.isNotNull() & (as_of <= w)).alias("rows_late"),
@@ -223,8 +218,8 @@ def replay_fact(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_r
             ),
         )
         .withColumn("__star", eligible_star)
-        .checkpoint()
     )
+    observed = write_and_read(observed, "observed-versions")
 
     # Latest fact date before each refresh: a running maximum over the run log.
     first_fact_date = observed.where((F.col("run_id") == 0) & F.col("__star")).agg(F.max(date_col)).first()[0]

@@ -2,6 +2,9 @@
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from kindling.plans.incident_schema import FACT_COLUMNS, FEED_COLUMNS, RAW_COLUMNS
 from kindling.plans.ingest import cleanse_feed, load_export
 from kindling.plans.replay import late_rows_per_run, replay_fact, replay_raw, run_log
@@ -114,3 +117,9 @@ def test_late_rows_per_run(spark):
     assert got[3].watermark == ts("2025-05-02 02:00:05")  # the failed run committed rows
     assert (got[3].rows_late, got[3].rows_loaded) == (2, 1)
     assert got[4].watermark == ts("2025-05-02 08:00:05") and got[4].rows_loaded == 0
+
+
+def test_late_rows_read_only_keys_and_change_times(spark):
+    raw0 = materialize(spark, load_export(None, cleanse_feed(feed_frame(spark, INITIAL)), "2025-01-01 00:00:00").raw.select(*RAW_COLUMNS))
+    unread = cleanse_feed(feed_frame(spark, FEED)).withColumn("city", F.raise_error(F.concat(F.lit("city was read in "), "source_file")).cast("string"))
+    assert late_rows_per_run(spark, raw0, unread, spark.createDataFrame(RUNS, RUNS_SCHEMA)).count() == 3

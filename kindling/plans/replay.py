@@ -33,7 +33,7 @@ from kindling.operators.dimensional import sized_broadcast
 from kindling.operators.incremental import high_water_mark, last_row_per_key, upsert
 from kindling.operators.prefix import last_positions
 from kindling.plans.incident_schema import LOAD_STAMP, RAW_COLUMNS, RAW_KEY, WATERMARK_COLUMN
-from kindling.plans.ingest import key_present
+from kindling.plans.ingest import POSITION, key_present
 from kindling.plans.warehouse import base_incidents, fact_rows_direct, staging_incidents
 from kindling.sources.tables import write_and_read
 
@@ -154,6 +154,20 @@ def loaded_versions(spark: SparkSession, outcomes: list[RunOutcome], candidates:
     return _stamped(per_run)
 
 
+def written_rows(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame, cleansed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The last row that runs wrote for each of ``keys``, stamped with its run's clock.
+
+    Several runs may read one file, so the rows are chosen by key and position
+    alone, and whole rows are then taken from the export just once.
+    """
+    narrow = candidates.select("run_id", "started_at", "state", *RAW_KEY, *POSITION, WATERMARK_COLUMN)
+    newest = F.max(F.struct("run_id", "source_line", "source_file", "run_started_at")).alias("newest")
+    chosen = passing_rows(spark, outcomes, narrow).groupBy(*keys).agg(newest).select(*RAW_KEY, "newest.*")
+    place = [*RAW_KEY, *POSITION]
+    # Rows of one position are copies of each other.
+    return _stamped(cleansed.join(chosen, place).dropDuplicates([*place, "run_id"]))
+
+
 def replay_raw(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> DataFrame:
     """The raw table after every logged run, computed in one pass.
 
@@ -161,8 +175,8 @@ def replay_raw(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_ru
     latest run that loaded it, found with one aggregation over (run, line).
     """
     outcomes, candidates = run_outcomes(spark, raw, cleansed, flow_runs)
-    latest = last_row_per_key(passing_rows(spark, outcomes, candidates), RAW_KEY, ["run_id", "source_line"])
-    return upsert(raw.select(*RAW_COLUMNS), _stamped(latest).select(*RAW_COLUMNS), RAW_KEY)
+    latest = written_rows(spark, outcomes, candidates, cleansed, RAW_KEY)
+    return upsert(raw.select(*RAW_COLUMNS), latest.select(*RAW_COLUMNS), RAW_KEY)
 
 
 def late_rows_per_run(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_runs: DataFrame) -> DataFrame:

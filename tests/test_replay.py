@@ -123,3 +123,17 @@ def test_late_rows_read_only_keys_and_change_times(spark):
     raw0 = materialize(spark, load_export(None, cleanse_feed(feed_frame(spark, INITIAL)), "2025-01-01 00:00:00").raw.select(*RAW_COLUMNS))
     unread = cleanse_feed(feed_frame(spark, FEED)).withColumn("city", F.raise_error(F.concat(F.lit("city was read in "), "source_file")).cast("string"))
     assert late_rows_per_run(spark, raw0, unread, spark.createDataFrame(RUNS, RUNS_SCHEMA)).count() == 3
+
+
+@pytest.mark.parametrize("replay", [replay_raw])
+def test_replay_cleanses_each_row_once(spark, replay):
+    raw0 = materialize(spark, load_export(None, cleanse_feed(feed_frame(spark, INITIAL)), "2025-01-01 00:00:00").raw.select(*RAW_COLUMNS))
+    calls = spark.sparkContext.accumulator(0)
+
+    def same(city):
+        calls.add(1)
+        return city
+
+    counted = materialize(spark, cleanse_feed(feed_frame(spark, FEED))).withColumn("city", F.udf(same, "string")("city"))
+    replay(spark, raw0, counted, spark.createDataFrame(RUNS, RUNS_SCHEMA)).collect()
+    assert 0 < calls.value <= len(FEED)

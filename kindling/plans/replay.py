@@ -148,12 +148,6 @@ def _stamped(rows: DataFrame) -> DataFrame:
     )
 
 
-def loaded_versions(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame) -> DataFrame:
-    """Per key and run, the row that run wrote (its last passing row), stamped with the run's clock."""
-    per_run = last_row_per_key(passing_rows(spark, outcomes, candidates), [*RAW_KEY, "run_id"], ["source_line"])
-    return _stamped(per_run)
-
-
 def written_rows(spark: SparkSession, outcomes: list[RunOutcome], candidates: DataFrame, cleansed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The last row that runs wrote for each of ``keys``, stamped with its run's clock.
 
@@ -206,7 +200,7 @@ def replay_fact(spark: SparkSession, raw: DataFrame, cleansed: DataFrame, flow_r
     """
     outcomes, candidates = run_outcomes(spark, raw, cleansed, flow_runs)
     refreshes = [o.run_id for o in outcomes if o.state == COMPLETED and o.loaded]
-    run_versions = loaded_versions(spark, outcomes, candidates)
+    run_versions = written_rows(spark, outcomes, candidates, cleansed, (*RAW_KEY, "run_id"))
     initial = raw.select(*[c for c in RAW_COLUMNS], F.lit(0).cast("long").alias("run_id"))
     versions = initial.unionByName(run_versions.withColumn("run_id", F.col("run_id").cast("long")))
 

@@ -125,7 +125,7 @@ def test_late_rows_read_only_keys_and_change_times(spark):
     assert late_rows_per_run(spark, raw0, unread, spark.createDataFrame(RUNS, RUNS_SCHEMA)).count() == 3
 
 
-@pytest.mark.parametrize("replay", [replay_raw])
+@pytest.mark.parametrize("replay", [replay_raw, replay_fact])
 def test_replay_cleanses_each_row_once(spark, replay):
     raw0 = materialize(spark, load_export(None, cleanse_feed(feed_frame(spark, INITIAL)), "2025-01-01 00:00:00").raw.select(*RAW_COLUMNS))
     calls = spark.sparkContext.accumulator(0)

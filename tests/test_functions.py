@@ -1,4 +1,5 @@
 import datetime
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -103,3 +104,28 @@ def test_cleansing_takes_two_projections(spark):
     typed = cleanse_by_schema(rows, {"n": "int", "t": "timestamp_ntz", "s": "string"})
     assert typed._jdf.queryExecution().optimizedPlan().toString().count("Project [") <= 2
     assert typed.selectExpr("n", "string(t)", "s").collect() == [(7, "2025-04-30 00:05:00", None)]
+
+
+def test_parsers_of_few_columns_are_compiled(spark, capsys):
+    """The JVM only interprets methods beyond 8000 bytes, so no stage may run such a method."""
+    from kindling.operators.cleanse import cleanse_by_schema
+
+    names = [f"n{i}" for i in range(18)]
+    rows = spark.createDataFrame([("7",) * len(names)], names)
+    cleanse_by_schema(rows, dict.fromkeys(names, "int")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    assert sizes and all(size <= 8000 or size > limit for size in sizes)
+
+
+def test_every_white_space_character_is_stripped_at_both_ends(spark):
+    texts = [text for c in map(chr, [*range(0x3100), 0xFEFF, 0x1F600]) for text in (f"{c}a", f"a{c}", f"a{c}b", c)]
+    assert one_column(spark, texts, strip_whitespace) == [text.strip() for text in texts]
+
+
+def test_digests_tell_places_of_nulls_apart(spark):
+    from kindling.plans.feed_audit import _digest
+
+    names = [f"c{i}" for i in range(64)]
+    rows = spark.createDataFrame([tuple("x" if i == place else None for i in range(64)) for place in range(64)], ", ".join(f"{name} string" for name in names))
+    assert rows.select(_digest(names).alias("digest")).distinct().count() == 64

@@ -14,8 +14,9 @@ from kindling.plans.ingest import key_present
 
 def _digest(columns: list[str] | tuple[str, ...]) -> Column:
     """128 bits that tell rows apart by the given columns; hashes pass over nulls, so their places are hashed too."""
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
-    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)])
+    bits = [f"IF({sql_ident(c)} IS NULL, {1 << i % 30}, 0)" for i, c in enumerate(columns)]
+    nulls = [F.expr(" | ".join(bits[i : i + 30])) for i in range(0, len(bits), 30)]
+    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *columns).alias(f"h{seed}") for seed in (1, 2)])
 
 
 def feed_duplicate_lines(feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def watermark_filter(df: DataFrame, column: str, watermark: str | None) -> DataF
     return df.where(F.col(column).isNotNull() & (F.col(column) > bound))
 
 
-def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str | None = None) -> DataFrame:
+def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: str | None = None, needed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per key: the row that comes last in ``order`` (later wins).
 
     The last position of each key is found first, from the key and order columns
@@ -32,7 +32,10 @@ def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     a key repeated millions of times is reduced inside each input partition.
     Remaining ties on ``order`` are broken by the payload itself, which keeps the
     result deterministic.  ``count`` names a column for the number of rows that
-    the key had.  ``df`` is computed twice, the first time for few columns.
+    the key had.  ``needed`` may leave out keys before whole rows are fetched: it
+    gets the keys with their last position, ``last``, a struct whose fields
+    ``order0``, ``order1`` and so on are the values of ``order``.  ``df`` is
+    computed twice, the first time for few columns.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -40,7 +43,8 @@ def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     place = F.struct(*[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)], *[c.alias(f"order{i}") for i, c in enumerate(order_cols)])
     placed = df.withColumn("__place", place)
     counts = [F.count(F.lit(1)).alias("__count")] if count else []
-    last = placed.groupBy(*keys).agg(F.max("__place").alias("__place"), *counts).select("__place", *(["__count"] if count else []))
+    last = placed.groupBy(*keys).agg(F.max("__place").alias("last"), *counts)
+    last = (needed(last) if needed else last).select(F.col("last").alias("__place"), *(["__count"] if count else []))
     kept = placed.join(last.hint("shuffle_hash"), "__place")
     whole = F.struct(*[c for c in df.columns if c not in keys], *(["__count"] if count else []), *keys)
     latest = kept.groupBy("__place").agg(F.max(whole).alias("__latest"))

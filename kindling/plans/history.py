@@ -49,10 +49,13 @@ def repair_raw(raw: DataFrame, cleansed: DataFrame, stamp: str) -> DataFrame:
 
     Per key the feed row with the latest change time is loaded if the table
     lacks the key or holds an earlier or undated version.  A second repair
-    changes nothing.
+    changes nothing.  Whole rows are fetched only for keys that were passed over.
     """
-    newest = last_row_per_key(_dated(cleansed), RAW_KEY, [WATERMARK_COLUMN, *POSITION])
     stored = raw.select(*RAW_KEY, F.col(WATERMARK_COLUMN).alias("stored_as_of"))
-    missed = newest.join(stored, list(RAW_KEY), "left").where(F.col("stored_as_of").isNull() | (F.col("stored_as_of") < F.col(WATERMARK_COLUMN)))
+
+    def passed_over(newest: DataFrame) -> DataFrame:
+        return newest.join(stored, list(RAW_KEY), "left").where(F.col("stored_as_of").isNull() | (F.col("stored_as_of") < F.col("last.order0")))
+
+    missed = last_row_per_key(_dated(cleansed), RAW_KEY, [WATERMARK_COLUMN, *POSITION], needed=passed_over)
     batch = conform_columns(missed, [c for c in RAW_COLUMNS if c != LOAD_STAMP], {c: raw_type(c) for c in RAW_COLUMNS})
     return upsert(raw.select(*RAW_COLUMNS), stamp_load_time(batch, LOAD_STAMP, stamp), RAW_KEY)

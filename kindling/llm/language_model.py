@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ LEAST_STEPS = 400
 ROUNDS = 4
 END = b""
 FLUSH = 300_000
+HELD = 3_000_000  # tokens whose sequences a task holds before it counts them
 PIECE_BYTES = 4_000_000  # texts that a task works on at once, unless one is longer
 PRIOR = 10  # occurrences after which a token's contexts weigh as much as the prior, in the direction in which contexts vary most
 VECTOR = np.dtype(np.float16)
@@ -123,6 +124,15 @@ class Head:
     def find(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.places.get, words, repeat(0)), np.int64, len(words))
 
+    def places_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The places of all texts' tokens one after another, each text's number of tokens, and the tokens outside the head."""
+        found, outside = [], []
+        for words in map(tokens, texts.to_pylist()):
+            places = self.find(words)
+            found.append(places)
+            outside += [words[place] for place in np.flatnonzero(places == 0).tolist()]
+        return np.concatenate(found), np.array([len(places) for places in found]), outside
+
 
 def _sequence_counts(documents: DataFrame, head: Head) -> DataFrame:
     """How often each sequence of three classes occurs, and each token of a shared class after each frequent token.
@@ -133,35 +143,31 @@ def _sequence_counts(documents: DataFrame, head: Head) -> DataFrame:
     """
     known = documents.sparkSession.sparkContext.broadcast(head)
 
+    def batch_of(codes: np.ndarray, words: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), words, pa.array(numbers, pa.int64())], ["code", "word", "n"])
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes, numbers = np.unique(np.concatenate(held), return_counts=True)
+        return batch_of(codes, pa.nulls(len(codes), pa.binary()), numbers)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = known.value
+        head, held, number = known.value, [], 0
         for batch in _pieces(batches):
-            rare: Counter = Counter()
-            texts = []
-            for words in map(tokens, batch.column(0).to_pylist()):
-                places = head.find(words)
-                texts.append(places)
-                outside = np.flatnonzero(places == 0)
-                if len(outside):
-                    ends = np.zeros(len(words), bool)
-                    ends[-1] = True
-                    contexts = _last_frequent(head.classes[places], ends)[outside]
-                    rare.update(zip((words[place] for place in outside.tolist()), contexts.tolist(), strict=True))
-            if texts:
-                places = np.concatenate(texts)
-                ends = np.zeros(len(places), bool)
-                ends[np.cumsum([len(text) for text in texts]) - 1] = True
-                classes = head.classes[places]
-                one, two = _contexts(classes, ends)
-                codes, numbers = np.unique((two * WORDS + one) * WORDS + classes, return_counts=True)
-                shared = (places > 0) & (classes < BANDS)
-                pairs, times = np.unique(-1 - (places * WORDS + _last_frequent(classes, ends))[shared], return_counts=True)
-                none = [None] * (len(codes) + len(pairs))
-                outside = np.array([-1 - context for _, context in rare], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((codes, pairs, outside))), pa.array(none + [word for word, _ in rare], pa.binary()), pa.array(np.concatenate((numbers, times, np.array(list(rare.values()), np.int64))))],
-                    ["code", "word", "n"],
-                )
+            places, lengths, words = head.places_of(batch.column(0))
+            ends = np.zeros(len(places), bool)
+            ends[np.cumsum(lengths) - 1] = True
+            classes = head.classes[places]
+            one, two = _contexts(classes, ends)
+            frequent = _last_frequent(classes, ends)
+            held += [(two * WORDS + one) * WORDS + classes, -1 - (places * WORDS + frequent)[(places > 0) & (classes < BANDS)]]
+            number += len(places)
+            if number > HELD:
+                yield counted(held)
+                held, number = [], 0
+            rare = Counter(zip(words, frequent[places == 0].tolist(), strict=True))
+            yield batch_of(np.array([-1 - context for _, context in rare], np.int64), pa.array([word for word, _ in rare], pa.binary()), np.array(list(rare.values()), np.int64))
+        if held:
+            yield counted(held)
 
     return documents.select("text").mapInArrow(count, "code bigint, word binary, n bigint").groupBy("code", "word").agg(F.sum("n").alias("n"))
 
@@ -334,20 +340,23 @@ class WordModel:
     """Both levels, with the vectors of the head's tokens."""
 
     def __init__(self, head: Head, model: LogBilinear, directions: Directions, vectors: np.ndarray, within: np.ndarray):
-        self.head, self.table, self.normalisers = head, model.table, model.normalisers()
+        self.head, self.normalisers = head, model.normalisers()
+        # A class's score after each class one and two places back.
+        self.one = (model.context * model.position[0]) @ model.word.T + model.bias
+        self.two = (model.context * model.position[1]) @ model.word.T
         self.contexts, self.vectors, self.within = directions.contexts, vectors, within
         self.weights = _weights(head.counts, vectors)
 
-    def score(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural logarithms of the probabilities of a text's tokens, and their contexts.
+    def score(self, places: np.ndarray, lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithms of the probabilities of the tokens of texts that follow each other, and their contexts.
 
-        Outside the head, ``outside`` has to be added for each token.
+        Without ``lengths`` the tokens are one text.  Outside the head, ``outside`` has to be added for each token.
         """
-        own, classes = LogBilinear(self.table), self.head.classes[places]
+        classes = self.head.classes[places]
         ends = np.zeros(len(classes), bool)
-        ends[-1] = True
+        ends[-1 if lengths is None else np.cumsum(lengths) - 1] = True
         one, two = _contexts(classes, ends)
-        found = (np.einsum("ij,ij->i", own.predicted(one, two), own.word[classes]) + own.bias[classes] - self.normalisers[two, one]).astype(float)
+        found = (self.one[one, classes] + self.two[two, classes] - self.normalisers[two, one]).astype(float)
         contexts = _last_frequent(classes, ends)
         shared = np.flatnonzero(classes < BANDS)
         found[shared] -= self.within[classes[shared], contexts[shared]]
@@ -407,21 +416,21 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
         model = shared.value
         logs = np.log10(model.head.counts + 0.5)
         for batch in _pieces(batches):
-            results, rare_words, rare_contexts, rare_times, ends = [], [], [], [], [0]
-            for text in batch.column("text").to_pylist():
-                words = tokens(text)
-                places = model.head.find(words)
-                modelled, contexts = model.score(places)
-                known = places > 0
-                outside = np.flatnonzero(~known)
-                rare = Counter(zip((words[place] for place in outside.tolist()), contexts[outside].tolist(), strict=True))
+            places, lengths, words = model.head.places_of(batch.column("text"))
+            modelled, contexts = model.score(places, lengths)
+            known, starts = places > 0, np.cumsum(lengths) - lengths
+            n_head = np.add.reduceat(known, starts, dtype=np.int64)
+            base = np.add.reduceat(np.where(known, logs[places], 0), starts) - lengths * base_total
+            outside = zip(words, contexts[~known].tolist(), strict=True)
+            rare_words, rare_contexts, rare_times, ends = [], [], [], [0]
+            for number in (lengths - n_head).tolist():
+                rare = Counter(islice(outside, number))
                 rare_words += [word for word, _ in rare]
                 rare_contexts += [context for _, context in rare]
                 rare_times += rare.values()
                 ends.append(len(rare_words))
-                results.append((len(words), int(known.sum()), float(logs[places[known]].sum() - len(words) * base_total), float(modelled.sum() / np.log(10))))
             rare_parts = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_contexts, pa.int32()), pa.array(rare_times, pa.int64())], ["word", "context", "times"])
-            values = [pa.array(column, kind) for column, kind in zip(zip(*results, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)]
+            values = [pa.array(lengths), pa.array(n_head), pa.array(base), pa.array(np.add.reduceat(modelled, starts) / np.log(10))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *values, pa.ListArray.from_arrays(ends, rare_parts)], ["id", "held_out", "n_tokens", "n_head", "base", "modelled", "rare"])
 
     def score_outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

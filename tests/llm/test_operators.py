@@ -313,6 +313,11 @@ def test_language_model_probabilities_sum_to_one(spark):
             more = np.exp(model.outside(counts, vectors, np.full(len(counts), contexts[-1]))).sum() if place == 0 else 1
             total += np.exp(found[-1]) * more
         assert classes > 449 and total == pytest.approx(1, abs=1e-3)
+    # Texts that are scored together don't see each other.
+    parts = [np.array(places) for places in ([3, 600, 1], [1], [0, 650, 2, 1])]
+    together, contexts = model.score(np.concatenate(parts), np.array([3, 1, 4]))
+    alone = [model.score(places) for places in parts]
+    assert together == pytest.approx(np.concatenate([found for found, _ in alone]))
 
 
 def test_language_model_counts_equal_their_formula(spark, documents, texts):
